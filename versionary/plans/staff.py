@@ -17,6 +17,7 @@ from versionary.operators import integrity, views
 from versionary.operators.diff import bag_diff
 from versionary.operators.keys import max_key_frame
 from versionary.operators.merge import ACTIONS, HISTORY, INSERT, TYPE2, Merge, initial_load
+from versionary.operators.replay import replay
 from versionary.sources import roster
 from versionary.sources.tables import TableFolder, Workspace
 from versionary.spec import POLICY_TYPE1, POLICY_TYPE2, Attribute, DimensionSpec
@@ -239,3 +240,26 @@ def table_diff(spark, folder):
     before = staff_dim(spark, folder)
     after = staff_merge(spark, folder).result()
     return bag_diff(before, after.select(*before.columns))
+
+
+# -- many snapshots --------------------------------------------------------
+
+def staff_snapshot_replay(spark, folder, after: str = LAST_RUN_DATE, workspace: Workspace | None = None):
+    """Every snapshot dated after the dimension's last run, applied in date order in one pass;
+    only the final dimension is written."""
+    observations = roster.snapshots_after(roster_feed(spark, folder), after)
+    dim = replay(observations, STAFF_SPEC, "snapshot_date", staff_dim(spark, folder), check_observations=False)
+    ws = workspace or Workspace(spark)
+    return ws.create(dim, "staff_dim_replayed")
+
+
+def rebuilt_dimension(spark, folder) -> DataFrame:
+    """The dimension rebuilt from the feed alone: the first snapshot loads it, every later one merges."""
+    observations = roster.deduplicated_feed(roster_feed(spark, folder))
+    return replay(observations, STAFF_SPEC, "snapshot_date", None, check_observations=False)
+
+
+def staff_history_rebuild(spark, folder, workspace: Workspace | None = None):
+    """The employee dimension rebuilt from the feed alone; only the final dimension is written."""
+    ws = workspace or Workspace(spark)
+    return ws.create(rebuilt_dimension(spark, folder), "staff_dim_rebuilt")
