@@ -65,6 +65,8 @@ MAX_SURROGATE_KEY = "SELECT CAST(coalesce(max(key), 0) AS BIGINT) AS max_key FRO
 
 CURRENT_MEMBERS = "SELECT * FROM staff_dim WHERE end_date IS NULL"
 
+STAFF_DIM_AS_GIVEN = "SELECT * FROM staff_dim"
+
 MEMBER_HISTORY = """
 SELECT * FROM staff_dim WHERE first_name = 'POSITION' AND last_name = 'VACANT'
 ORDER BY home_organization ASC NULLS FIRST, version

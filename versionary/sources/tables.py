@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import uuid
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class TableFolder:
@@ -51,7 +54,7 @@ class Workspace:
         return f"{quote(self.database)}.{quote(table)}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database)
+        return self.spark.catalog.tableExists(self.qualified(table))
 
     def tables(self) -> list[str]:
         return [t.name for t in self.spark.catalog.listTables(self.database)]
@@ -73,8 +76,33 @@ class Workspace:
         df.write.format("parquet").mode(mode).saveAsTable(self.qualified(table))
         return self.read(table)
 
+    def overwrite_partition(self, df: DataFrame, table: str, column: str, value) -> None:
+        """Replace one partition of a table partitioned by ``column`` with ``df``'s rows for ``value``.
+
+        A static partition overwrite: other partitions are left as they are.
+        """
+        session = df.sparkSession  # a streaming batch carries its own session; its views live there
+        view = f"versionary_part_{uuid.uuid4().hex}"
+        cols = [c for c in self.read(table).columns if c != column]
+        df.where(F.col(column) == F.lit(value)).select(*cols).createOrReplaceTempView(view)
+        try:
+            session.sql(f"INSERT OVERWRITE TABLE {self.qualified(table)} "
+                        f"PARTITION ({quote(column)} = {_sql_literal(value)}) SELECT * FROM {quote(view)}")
+        finally:
+            session.catalog.dropTempView(view)
+
     def rename(self, old: str, new: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified(old)} RENAME TO {self.qualified(new)}")
 
     def drop(self, table: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
+
+
+def _sql_literal(value) -> str:
+    if isinstance(value, dt.datetime):
+        return f"TIMESTAMP'{value.isoformat(sep=' ')}'"
+    if isinstance(value, dt.date):
+        return f"DATE'{value.isoformat()}'"
+    if isinstance(value, (int, float)) and not isinstance(value, bool):
+        return repr(value)
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
