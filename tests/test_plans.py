@@ -57,3 +57,9 @@ def test_lookup_pushes_filters_and_prunes_columns(spark, sf001):
 
 def test_merge_is_a_merge_object(merge):
     assert isinstance(merge, Merge)
+
+
+def test_snapshot_date_reaches_the_scan(spark, sf001):
+    from versionary.sources import roster
+    plan = _plan(roster.snapshot(staff.roster_feed(spark, sf001), "4/1/2015"))
+    assert "In(run_date, [04/01/2015,04/1/2015,4/01/2015,4/1/2015])" in plan

@@ -25,6 +25,18 @@ def parse_mdy_date(text: Column) -> Column:
     return F.when(text.rlike(MDY_TEXT), F.try_to_date(text, "M/d/yyyy"))
 
 
+def mdy_spellings(date) -> list[str]:
+    """Every ``M/d/yyyy`` text that names ``date``: month and day with or without a leading zero.
+
+    A filter on these texts is equivalent to parsing and comparing, but Parquet
+    statistics, dictionaries and folder partitions can use it to skip data.
+    """
+    d = parse_effective_date(date)
+    months = {str(d.month), f"{d.month:02d}"}
+    days = {str(d.day), f"{d.day:02d}"}
+    return sorted(f"{m}/{day}/{d.year:04d}" for m in months for day in days)
+
+
 def mdy_to_epoch_seconds(text: Column) -> Column:
     """Seconds since the epoch at midnight UTC of an ``M/d/yyyy`` date; NULL when invalid."""
     return F.unix_timestamp(F.to_timestamp(parse_mdy_date(text)))

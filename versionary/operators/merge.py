@@ -246,5 +246,6 @@ def initial_load(source: DataFrame, spec: DimensionSpec, as_of, check_source: bo
         F.lit(None).cast(schema[spec.end_column].dataType).alias(spec.end_column),
         F.lit(1).alias(spec.version_column),
         F.lit("Y").alias(spec.current_column))
-    keyed = assign_dense_keys(rows, _order(spec.target_keys), 0, key_column=spec.key_column)
+    # written once: numbering samples and counts its input, which must not rerun the source
+    keyed = assign_dense_keys(materialize(rows), _order(spec.target_keys), 0, key_column=spec.key_column)
     return keyed.select(*[_c(c) for c in spec.layout])

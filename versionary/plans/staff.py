@@ -129,7 +129,8 @@ def member_feed_lookup(spark, folder, member=None):
 def roster_feed_typed(spark, folder, workspace: Workspace | None = None):
     """The typed feed, written as a table: valid snapshot dates parsed, pay rate as int."""
     ws = workspace or Workspace(spark)
-    return ws.replace(roster.typed_feed(roster_feed(spark, folder)), "roster_feed_typed")
+    return ws.replace(roster.typed_feed(roster_feed(spark, folder)), "roster_feed_typed",
+                      partition_by=["snapshot_date"]).select(*roster.TYPED_COLUMNS)
 
 
 def roster_feed_validation(spark, folder, workspace: Workspace | None = None):
@@ -141,7 +142,8 @@ def roster_feed_validation(spark, folder, workspace: Workspace | None = None):
 def roster_snapshot_dedup(spark, folder, workspace: Workspace | None = None):
     """One row per employee and snapshot date (the latest landed), replacing the filtered feed table."""
     ws = workspace or Workspace(spark)
-    return ws.replace(roster.deduplicated_feed(roster_feed(spark, folder)), "roster_feed_filtered")
+    return ws.replace(roster.deduplicated_feed(roster_feed(spark, folder)), "roster_feed_filtered",
+                      partition_by=["snapshot_date"]).select(*roster.DEDUP_COLUMNS)
 
 
 def staff_initial_load(spark, folder, workspace: Workspace | None = None):

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from versionary.functions.dates import parse_effective_date, parse_mdy_date
+from versionary.functions.dates import mdy_spellings, parse_effective_date, parse_mdy_date
 from versionary.functions.numbers import lenient_int, plain_decimal
 from versionary.operators.dedup import keep_first
 
@@ -68,7 +68,7 @@ def validation_failures(feed: DataFrame) -> DataFrame:
 def select_snapshot(feed: DataFrame, date) -> DataFrame:
     """Raw feed rows whose ``run_date`` names ``date`` as a value ('4/1/2015' and '04/01/2015' alike)."""
     day = parse_effective_date(date)
-    return feed.where(parse_mdy_date(F.col("run_date")) == F.lit(day))
+    return feed.where(F.col("run_date").isin(mdy_spellings(day)) & (parse_mdy_date(F.col("run_date")) == F.lit(day)))
 
 
 def dedup_snapshots(typed: DataFrame) -> DataFrame:
@@ -87,9 +87,13 @@ def deduplicated_feed(feed: DataFrame) -> DataFrame:
 
 
 def snapshot(feed: DataFrame, date) -> DataFrame:
-    """The deduplicated snapshot of one date, as a merge source."""
+    """The deduplicated snapshot of one date, as a merge source.
+
+    The date is matched on its few possible spellings before typing, so the scan
+    skips other snapshots where the storage allows it.
+    """
     day = parse_effective_date(date)
-    return deduplicated_feed(feed).where(F.col("snapshot_date") == F.lit(day))
+    return deduplicated_feed(select_snapshot(feed, day)).where(F.col("snapshot_date") == F.lit(day))
 
 
 def snapshots_after(feed: DataFrame, after: dt.date | str | None) -> DataFrame:

@@ -62,18 +62,27 @@ class Workspace:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
 
-    def create(self, df: DataFrame, table: str, partitions: int | None = None) -> DataFrame:
-        """Write ``df`` as a new Parquet table; fails if the table exists."""
-        return self._write(df, table, "errorifexists", partitions)
+    def create(self, df: DataFrame, table: str, partitions: int | None = None,
+               partition_by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` as a new Parquet table; fails if the table exists.
 
-    def replace(self, df: DataFrame, table: str, partitions: int | None = None) -> DataFrame:
+        ``partitions`` sets the number of output partitions; ``partition_by`` lays the
+        table out in folders by those columns (they move to the end of the schema).
+        """
+        return self._write(df, table, "errorifexists", partitions, partition_by)
+
+    def replace(self, df: DataFrame, table: str, partitions: int | None = None,
+                partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the table, replacing an earlier one of that name."""
-        return self._write(df, table, "overwrite", partitions)
+        return self._write(df, table, "overwrite", partitions, partition_by)
 
-    def _write(self, df, table, mode, partitions):
+    def _write(self, df, table, mode, partitions, partition_by):
         if partitions:
             df = df.repartition(partitions)
-        df.write.format("parquet").mode(mode).saveAsTable(self.qualified(table))
+        writer = df.write.format("parquet").mode(mode)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.saveAsTable(self.qualified(table))
         return self.read(table)
 
     def overwrite_partition(self, df: DataFrame, table: str, column: str, value) -> None:
