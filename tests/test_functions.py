@@ -5,7 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from versionary.functions.dates import parse_effective_date, parse_mdy_date, utc_to_zone
+from versionary.functions.dates import (epoch_to_text, mdy_spellings, mdy_to_epoch_seconds, parse_effective_date,
+                                        parse_mdy_date, utc_to_zone)
 from versionary.functions.numbers import lenient_int
 
 
@@ -37,3 +38,12 @@ def test_utc_to_fixed_zone(spark):
     df = spark.createDataFrame([(dt.datetime(2015, 4, 1),), (None,)], "t timestamp_ntz")
     got = [r[0] for r in df.select(utc_to_zone(F.col("t"), "EST")).collect()]
     assert got == [dt.datetime(2015, 3, 31, 19, 0), None]
+
+
+def test_epoch_round_trip_and_spellings(spark):
+    df = spark.createDataFrame([("7/15/2014",), ("07/15/2014",), ("2/30/2016",)], "r string")
+    got = [r[0] for r in df.select(epoch_to_text(mdy_to_epoch_seconds(F.col("r")))).collect()]
+    assert got[0] == got[1] and got[2] is None
+    assert got[0].startswith("2014-07-1")
+    assert mdy_spellings("4/1/2015") == ["04/01/2015", "04/1/2015", "4/01/2015", "4/1/2015"]
+    assert mdy_spellings("12/25/2015") == ["12/25/2015"]

@@ -33,6 +33,8 @@ CASES = [
     ("merge_change_summary", staff_sql.MERGE_CHANGE_SUMMARY),
     ("table_diff", staff_sql.TABLE_DIFF),
     ("staff_initial_load", staff_sql.STAFF_INITIAL_LOAD),
+    ("merge_untouched_rows", staff_sql.MERGE_UNTOUCHED_ROWS),
+    ("merge_replaced_rows", staff_sql.MERGE_REPLACED_ROWS),
 ]
 
 
@@ -44,7 +46,7 @@ def test_matches_reference_sql(spark, sf001, name, sql):
 MERGE_BASED = {"staff_dimension_merge", "scd_classify", "scd_retain_absent", "scd_unchanged",
                "scd_type1_overwrite", "scd_type2_expire", "scd_insert_new", "scd_type2_new_version",
                "scd_history_passthrough", "surrogate_keys", "scd_typed_change_detect", "merge_change_summary",
-               "table_diff"}
+               "table_diff", "merge_untouched_rows", "merge_replaced_rows"}
 
 REPEATED_OPEN_KEYS = """
 SELECT count(*) FROM (SELECT first_name, last_name, home_organization FROM staff_dim
@@ -72,3 +74,23 @@ def test_merge_output_table_is_not_overwritten(spark, sf0001):
     staff.staff_dimension_merge(spark, sf0001, workspace=ws)
     with pytest.raises(Exception):
         staff.staff_dimension_merge(spark, sf0001, workspace=ws)
+
+
+def test_cluster_by_keeps_members_together(spark, sf001):
+    from pyspark.sql import functions as F
+    from versionary.operators.views import cluster_by
+    keys = ["last_name", "first_name", "home_organization"]
+    clustered = cluster_by(staff.staff_dim(spark, sf001), keys).withColumn("part", F.spark_partition_id())
+    rows = clustered.collect()
+    parts = {}
+    for r in rows:
+        parts.setdefault(tuple(r[k] for k in keys), set()).add(r["part"])
+    assert all(len(p) == 1 for p in parts.values())
+    previous = {}
+    seen_blocks = set()
+    for r in rows:
+        member = tuple(r[k] for k in keys)
+        if previous.get(r["part"]) != member:
+            assert (r["part"], member) not in seen_blocks
+            seen_blocks.add((r["part"], member))
+            previous[r["part"]] = member

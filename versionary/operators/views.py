@@ -57,6 +57,17 @@ def preview(dim: DataFrame, columns: Sequence[str], member: Sequence[str], n: in
     return dim.select(*[_c(c) for c in columns]).orderBy(*order).limit(n)
 
 
+def cluster_by(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Co-locate rows by ``columns`` and sort them within each partition; no total order.
+
+    Each member's rows end up together in one partition, next to each other, which is
+    what a per-member reader (or a writer producing member-clustered files) needs,
+    at the cost of one shuffle and no global sort.
+    """
+    cols = [_c(c) for c in columns]
+    return df.repartition(*cols).sortWithinPartitions(*[c.asc_nulls_first() for c in cols])
+
+
 def closed_only_members(dim: DataFrame, keys: Sequence[str], end_column: str = "end_date") -> DataFrame:
     """Members (NULL equal to NULL) whose rows are all closed: rows count and last end date."""
     return (dim.groupBy(*[_c(k) for k in keys])

@@ -237,6 +237,18 @@ def merge_change_summary(spark, folder):
                        .alias("rows_out"))
 
 
+def merge_untouched_rows(spark, folder):
+    """Dimension rows the merge leaves exactly as they were (bag intersection of before and after)."""
+    before = staff_dim(spark, folder)
+    return before.intersectAll(staff_merge(spark, folder).result().select(*before.columns))
+
+
+def merge_replaced_rows(spark, folder):
+    """Dimension rows the merge replaces: present before, absent after (bag difference)."""
+    before = staff_dim(spark, folder)
+    return before.exceptAll(staff_merge(spark, folder).result().select(*before.columns))
+
+
 def table_diff(spark, folder):
     """Rows that differ between the dimension before and after the merge, as a bag, with their side."""
     before = staff_dim(spark, folder)

@@ -271,3 +271,19 @@ SELECT CAST(row_number() OVER (ORDER BY first_name ASC NULLS FIRST, last_name AS
        1 AS version, 'Y' AS most_recent
 FROM dedup WHERE snapshot_date = DATE '2014-07-15'
 """
+
+MERGE_UNTOUCHED_ROWS = "WITH" + MERGE_CTE + """,
+merged AS (
+  SELECT * EXCLUDE (action) FROM kept
+  UNION ALL SELECT * EXCLUDE (action) FROM new_rows
+  UNION ALL SELECT * FROM history)
+SELECT * FROM staff_dim INTERSECT ALL SELECT * FROM merged
+"""
+
+MERGE_REPLACED_ROWS = "WITH" + MERGE_CTE + """,
+merged AS (
+  SELECT * EXCLUDE (action) FROM kept
+  UNION ALL SELECT * EXCLUDE (action) FROM new_rows
+  UNION ALL SELECT * FROM history)
+SELECT * FROM staff_dim EXCEPT ALL SELECT * FROM merged
+"""
