@@ -62,6 +62,26 @@ def check_unique_keys(frames: dict[str, DataFrame], keys: list[str]) -> None:
                          f"{row['__side']}")
 
 
+def dimension_facts(dim: DataFrame, keys: list[str], key_column: str = "key",
+                    end_column: str = "end_date") -> int:
+    """Check that no member has two open rows and return the largest key (0 when empty).
+
+    One scan of the key and end columns and one aggregation by member (partial on
+    the map side) answer both questions; the offending member is looked up only
+    when the check fails.
+    """
+    per_member = dim.groupBy(*[_c(k) for k in keys]).agg(
+        F.count_if(_c(end_column).isNull()).alias("__open"), F.max(_c(key_column)).alias("__max"))
+    facts = per_member.agg(F.max("__open").alias("open"), F.max("__max").alias("max_key")).first()
+    if facts is not None and facts["open"] is not None and facts["open"] > 1:
+        row = per_member.where(F.col("__open") > 1).limit(1).collect()[0]
+        raise MergeError(f"natural key {tuple(row[k] for k in keys)} occurs {row['__open']} times in the "
+                         f"open dimension rows")
+    if facts is None or facts["max_key"] is None:
+        return 0
+    return int(facts["max_key"])
+
+
 def _order(keys: list[str]) -> list[Column]:
     return [_c(k).asc_nulls_first() for k in keys]
 
@@ -81,13 +101,11 @@ class Merge:
         self.time_type = self.dim.schema[spec.begin_column].dataType
         self.as_of = effective_timestamp(as_of, self.time_type)
         self.as_of_text = str(as_of)
-        frames = {}
         if check_dimension:
-            frames["open dimension rows"] = self.open_rows
+            self.__dict__["max_key"] = dimension_facts(self.dim, spec.target_keys, spec.key_column,
+                                                       spec.end_column)
         if check_source:
-            frames["source"] = self.source
-        if frames:
-            check_unique_keys(frames, spec.target_keys)
+            check_unique_keys({"source": self.source}, spec.target_keys)
 
     # -- inputs ------------------------------------------------------------
     @property
