@@ -31,17 +31,23 @@ def max_key_frame(dim: DataFrame, key_column: str = "key") -> DataFrame:
     return dim.agg(F.coalesce(F.max(F.col(key_column)).cast("bigint"), F.lit(0).cast("bigint")).alias("max_key"))
 
 
-ROWS_PER_PARTITION = 4_000_000
+MAX_ROWS_PER_PARTITION = 4_000_000
+MIN_ROWS_PER_PARTITION = 50_000
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
-    """The shuffle partition setting, raised so no range partition holds more than
-    ``ROWS_PER_PARTITION`` rows (an initial load numbers every row of a snapshot)."""
+    """How many range partitions to number ``df`` in.
+
+    The shuffle-partition setting, lowered so small inputs do not scatter into many
+    tiny files, and raised so no partition holds more than ``MAX_ROWS_PER_PARTITION``
+    rows (an initial load numbers every row of a snapshot).
+    """
     if partitions:
         return partitions
     configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = df.count()
-    return max(1, configured, -(-rows // ROWS_PER_PARTITION))
+    wanted = min(configured, -(-rows // MIN_ROWS_PER_PARTITION))
+    return max(1, wanted, -(-rows // MAX_ROWS_PER_PARTITION))
 
 
 def assign_dense_keys(df: DataFrame, order_by: Sequence[Column], start: int,
