@@ -67,9 +67,10 @@ def model(dim, src):
     return out
 
 
-@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(cases())
-def test_merge_matches_the_rules(spark, case):
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(cases(), st.sampled_from(["broadcast", "shuffle"]))
+def test_merge_matches_the_rules(spark, case, strategy):
     dim, src = case
-    got = merge(spark.createDataFrame(dim, DIM), spark.createDataFrame(src, SRC), SPEC, "2021-01-01")
+    got = merge(spark.createDataFrame(dim, DIM), spark.createDataFrame(src, SRC), SPEC, "2021-01-01",
+                strategy=strategy)
     assert bag(got.collect()) == bag(model(dim, src))

@@ -4,6 +4,7 @@ import pytest
 
 from versionary.operators.merge import Merge
 from versionary.plans import staff
+from versionary.sources import roster
 
 
 def _plan(df) -> str:
@@ -17,7 +18,9 @@ def _assert_distributed(plan: str):
 
 @pytest.fixture(scope="module")
 def merge(spark, sf001):
-    return staff.staff_merge(spark, sf001)
+    feed = staff.roster_feed(spark, sf001)
+    return Merge(staff.staff_dim(spark, sf001), roster.snapshot(feed, staff.MERGE_DATE), staff.STAFF_SPEC,
+                 staff.MERGE_DATE, check_source=False, strategy="shuffle")
 
 
 def test_classification_plan(merge):
@@ -63,3 +66,22 @@ def test_snapshot_date_reaches_the_scan(spark, sf001):
     from versionary.sources import roster
     plan = _plan(roster.snapshot(staff.roster_feed(spark, sf001), "4/1/2015"))
     assert "In(run_date, [04/01/2015,04/1/2015,4/01/2015,4/1/2015])" in plan
+
+
+def test_broadcast_and_shuffle_merges_agree(spark, sf001):
+    from tests.compare import bag
+    from versionary.plans import account
+    feed = staff.roster_feed(spark, sf001)
+    source = roster.snapshot(feed, staff.MERGE_DATE)
+    results = {}
+    for strategy in ("broadcast", "shuffle"):
+        m = Merge(staff.staff_dim(spark, sf001), source, staff.STAFF_SPEC, staff.MERGE_DATE,
+                  check_source=False, strategy=strategy)
+        results[strategy] = bag(m.result().collect())
+    assert results["broadcast"] == results["shuffle"]
+    small = account.account_merge(spark, sf001)
+    assert small.strategy == "broadcast"
+    big = Merge(account.account_dim(spark, sf001), account.account_stage(spark, sf001), account.ACCOUNT_SPEC,
+                account.EFFECTIVE_DATE, broadcast_rows=10)
+    assert big.strategy == "shuffle"
+    assert bag(small.result().collect()) == bag(big.result().collect())

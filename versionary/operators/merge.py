@@ -1,8 +1,10 @@
 """Apply one source snapshot to a dimension with Type 1 / Type 2 policies.
 
 Only open dimension rows (``end_date`` NULL) meet the source, by NULL-safe
-equality on the natural key, in one full outer join. Each side is packed in a
-struct, so no columns need renaming, and a non-NULL struct marks that the side
+equality on the natural key: in one full outer join, or, when the source is
+checked to be small, as a left join of the open rows against the broadcast
+source plus an anti join for the inserts (see ``Merge``). Each side is packed in
+a struct, so no columns need renaming, and a non-NULL struct marks that the side
 is present. The first matching case wins:
 
 * ``insert``    key only in the source: a new key, version 1, open from T.
@@ -86,26 +88,57 @@ def _order(keys: list[str]) -> list[Column]:
     return [_c(k).asc_nulls_first() for k in keys]
 
 
+# a source of at most this many rows is broadcast to the open dimension rows
+BROADCAST_SOURCE_ROWS = 2_000_000
+BROADCAST, SHUFFLE, AUTO = "broadcast", "shuffle", "auto"
+
+
 class Merge:
     """One merge of ``source`` into ``dim`` at effective date ``as_of``.
 
-    The parts are lazy: ``classified`` needs no keys; ``new_rows`` and ``result``
-    number new rows and so materialise the classified rows once.
+    The source is written once to the checkpoint folder, so its lineage (a feed
+    deduplication, say) runs once. Two join strategies give the same rows:
+
+    * ``shuffle``: one full outer join; both sides shuffle on the natural key.
+    * ``broadcast``: the open rows left-join the broadcast source, so the dimension,
+      usually far larger than a snapshot, is never shuffled; source rows that
+      matched nothing are the inserts, found by an anti join of the source against
+      the matched keys (both sized by the source).
+
+    ``auto`` broadcasts only when the source's row count, checked after it is
+    written, is at most ``broadcast_rows``. The parts are lazy where they can be:
+    ``classified`` needs no keys; ``new_rows`` and ``result`` number new rows.
     """
 
     def __init__(self, dim: DataFrame, source: DataFrame, spec: DimensionSpec, as_of,
-                 check_source: bool = True, check_dimension: bool = True):
+                 check_source: bool = True, check_dimension: bool = True,
+                 strategy: str = AUTO, broadcast_rows: int = BROADCAST_SOURCE_ROWS):
+        if strategy not in (AUTO, BROADCAST, SHUFFLE):
+            raise ValueError(f"unknown join strategy {strategy!r}")
         self.spec = spec
         self.dim = spec.project_dimension(dim)
         self.source = spec.project_source(source, self.dim.schema)
         self.time_type = self.dim.schema[spec.begin_column].dataType
         self.as_of = effective_timestamp(as_of, self.time_type)
         self.as_of_text = str(as_of)
+        self.requested_strategy = strategy
+        self.broadcast_rows = broadcast_rows
         if check_dimension:
             self.__dict__["max_key"] = dimension_facts(self.dim, spec.target_keys, spec.key_column,
                                                        spec.end_column)
         if check_source:
-            check_unique_keys({"source": self.source}, spec.target_keys)
+            check_unique_keys({"source": self.fixed_source}, spec.target_keys)
+
+    @cached_property
+    def fixed_source(self) -> DataFrame:
+        """The projected source, written once."""
+        return materialize(self.source)
+
+    @cached_property
+    def strategy(self) -> str:
+        if self.requested_strategy != AUTO:
+            return self.requested_strategy
+        return BROADCAST if self.fixed_source.count() <= self.broadcast_rows else SHUFFLE
 
     # -- inputs ------------------------------------------------------------
     @property
@@ -126,9 +159,23 @@ class Merge:
         tk = spec.target_keys
         d = self.open_rows.select(*[_c(k).alias(f"__dk{i}") for i, k in enumerate(tk)],
                                   F.struct(*[_c(c) for c in self.dim.columns]).alias("__dim"))
-        s = self.source.select(*[_c(k).alias(f"__sk{i}") for i, k in enumerate(tk)],
-                               F.struct(*[_c(c) for c in self.source.columns]).alias("__src"))
+        src = self.fixed_source
+        s = src.select(*[_c(k).alias(f"__sk{i}") for i, k in enumerate(tk)],
+                       F.struct(*[_c(c) for c in src.columns]).alias("__src"))
         cond = reduce(lambda a, b: a & b, [d[f"__dk{i}"].eqNullSafe(s[f"__sk{i}"]) for i in range(len(tk))])
+        if self.strategy == BROADCAST:
+            left = d.join(F.broadcast(s), cond, "left")
+            left = materialize(left.select(*[F.col(f"__dk{i}").alias(k) for i, k in enumerate(tk)],
+                                           self._action().alias("action"), "__dim", "__src"))
+            matched = left.where(F.col("__src").isNotNull()).select(
+                *[_c(k).alias(f"__mk{i}") for i, k in enumerate(tk)])
+            unmatched = reduce(lambda a, b: a & b,
+                               [s[f"__sk{i}"].eqNullSafe(matched[f"__mk{i}"]) for i in range(len(tk))])
+            dim_struct = StructType(list(self.dim.schema.fields))
+            inserts = s.join(matched, unmatched, "left_anti").select(
+                *[F.col(f"__sk{i}").alias(k) for i, k in enumerate(tk)], F.lit(INSERT).alias("action"),
+                F.lit(None).cast(dim_struct).alias("__dim"), "__src")
+            return left.unionByName(inserts)
         joined = d.join(s, cond, "full")
         keys = [F.when(F.col("__dim").isNotNull(), F.col(f"__dk{i}")).otherwise(F.col(f"__sk{i}")).alias(k)
                 for i, k in enumerate(tk)]
@@ -204,7 +251,10 @@ class Merge:
 
     @cached_property
     def stable(self) -> DataFrame:
-        """The classified rows written once, so the join and the source's lineage run once."""
+        """The classified rows, computed once: written out after a shuffle join; after a
+        broadcast join they are already built from written parts."""
+        if self.strategy == BROADCAST:
+            return self.classified
         return materialize(self.classified)
 
     @cached_property
