@@ -85,3 +85,6 @@ def test_broadcast_and_shuffle_merges_agree(spark, sf001):
                 account.EFFECTIVE_DATE, broadcast_rows=10)
     assert big.strategy == "shuffle"
     assert bag(small.result().collect()) == bag(big.result().collect())
+    wide = Merge(account.account_dim(spark, sf001), account.account_stage(spark, sf001), account.ACCOUNT_SPEC,
+                 account.EFFECTIVE_DATE, broadcast_bytes=1000)
+    assert wide.strategy == "shuffle"

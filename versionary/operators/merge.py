@@ -84,12 +84,27 @@ def dimension_facts(dim: DataFrame, keys: list[str], key_column: str = "key",
     return int(facts["max_key"])
 
 
+def source_size(df: DataFrame) -> tuple[int, int]:
+    """Row count and an estimate of the in-memory bytes: text and binary lengths, 8 bytes
+    for every other value and 16 per row, summed in one pass."""
+    widths = []
+    for f in df.schema.fields:
+        if f.dataType.typeName() in ("string", "binary"):
+            widths.append(F.coalesce(F.octet_length(_c(f.name)), F.lit(0)).cast("bigint"))
+        else:
+            widths.append(F.lit(8).cast("bigint"))
+    per_row = reduce(lambda a, b: a + b, widths, F.lit(16).cast("bigint"))
+    row = df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(per_row), F.lit(0)).alias("size")).first()
+    return int(row["rows"]), int(row["size"])
+
+
 def _order(keys: list[str]) -> list[Column]:
     return [_c(k).asc_nulls_first() for k in keys]
 
 
-# a source of at most this many rows is broadcast to the open dimension rows
+# a source of at most this many rows and estimated bytes is broadcast to the open dimension rows
 BROADCAST_SOURCE_ROWS = 2_000_000
+BROADCAST_SOURCE_BYTES = 256 * 1024 * 1024
 BROADCAST, SHUFFLE, AUTO = "broadcast", "shuffle", "auto"
 
 
@@ -105,14 +120,16 @@ class Merge:
       matched nothing are the inserts, found by an anti join of the source against
       the matched keys (both sized by the source).
 
-    ``auto`` broadcasts only when the source's row count, checked after it is
-    written, is at most ``broadcast_rows``. The parts are lazy where they can be:
+    ``auto`` broadcasts only when the source, checked after it is written, has at most
+    ``broadcast_rows`` rows and an estimated size (text lengths plus fixed widths) of at
+    most ``broadcast_bytes``. The parts are lazy where they can be:
     ``classified`` needs no keys; ``new_rows`` and ``result`` number new rows.
     """
 
     def __init__(self, dim: DataFrame, source: DataFrame, spec: DimensionSpec, as_of,
                  check_source: bool = True, check_dimension: bool = True,
-                 strategy: str = AUTO, broadcast_rows: int = BROADCAST_SOURCE_ROWS):
+                 strategy: str = AUTO, broadcast_rows: int = BROADCAST_SOURCE_ROWS,
+                 broadcast_bytes: int = BROADCAST_SOURCE_BYTES):
         if strategy not in (AUTO, BROADCAST, SHUFFLE):
             raise ValueError(f"unknown join strategy {strategy!r}")
         self.spec = spec
@@ -123,6 +140,7 @@ class Merge:
         self.as_of_text = str(as_of)
         self.requested_strategy = strategy
         self.broadcast_rows = broadcast_rows
+        self.broadcast_bytes = broadcast_bytes
         if check_dimension:
             self.__dict__["max_key"] = dimension_facts(self.dim, spec.target_keys, spec.key_column,
                                                        spec.end_column)
@@ -138,7 +156,8 @@ class Merge:
     def strategy(self) -> str:
         if self.requested_strategy != AUTO:
             return self.requested_strategy
-        return BROADCAST if self.fixed_source.count() <= self.broadcast_rows else SHUFFLE
+        rows, size = source_size(self.fixed_source)
+        return BROADCAST if rows <= self.broadcast_rows and size <= self.broadcast_bytes else SHUFFLE
 
     # -- inputs ------------------------------------------------------------
     @property
