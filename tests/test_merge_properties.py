@@ -34,7 +34,8 @@ def cases(draw):
         if shape in ("open", "history+open"):
             a, b, u = draw(values)
             version = 2 if shape == "history+open" else 1
-            dim.append((key, *m, a, b, u, MID, None, version, "Y"))
+            flag = draw(st.sampled_from(["Y", "Y", "N"]))  # a few open rows carry a wrong flag
+            dim.append((key, *m, a, b, u, MID, None, version, flag))
             key += draw(st.integers(1, 3))
     src = [(*m, *draw(values)) for m in MEMBERS if draw(st.booleans())]
     return dim, src

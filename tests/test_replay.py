@@ -79,14 +79,17 @@ def test_replay_onto_dimension_with_history_and_closed_only_members(spark):
         (10, "x", None, "A", 1, "u", t(2019, 1, 1), t(2019, 6, 1), 1, "N"),
         (11, "x", None, "A", 2, "u", t(2019, 6, 1), None, 2, "Y"),
         (12, "c", "1", "A", 1, "u", t(2019, 1, 1), t(2019, 3, 1), 1, "N"),   # closed only
-        (13, "q", "1", "Q", 1, "u", t(2019, 1, 1), None, 1, "Y"),            # never observed
+        (13, "q", "1", "Q", 1, "u", t(2019, 1, 1), None, 1, "N"),            # never observed, wrong flag
+        (14, "r", "1", "R", 1, "u", t(2019, 1, 1), None, 1, "N"),            # unchanged, wrong flag
     ], "key bigint, k1 string, k2 string, a string, b int, u string, begin_date timestamp_ntz, "
        "end_date timestamp_ntz, version int, most_recent string")
     d = [dt.date(2020, 1, 1), dt.date(2020, 2, 1)]
     obs = _obs(spark, [("x", None, "B", 2, "u", d[0]), ("x", None, "B", 3, "z", d[1]),
-                       ("c", "1", "A", 1, "u", d[1])])
+                       ("c", "1", "A", 1, "u", d[1]), ("r", "1", "R", 1, "u", d[0])])
     expected = fold(spark, dim, obs, SPEC, "d")
     actual = replay(obs, SPEC, "d", dim)
     assert bag(actual.collect()) == bag(expected.collect())
     c_rows = [(r["key"], r["version"]) for r in actual.where("k1 = 'c' and end_date is null").collect()]
-    assert c_rows == [(15, 1)]
+    assert c_rows == [(16, 1)]
+    flags = {r["k1"]: r["most_recent"] for r in actual.where("k1 in ('q', 'r')").collect()}
+    assert flags == {"q": "N", "r": "N"}
