@@ -183,9 +183,10 @@ class Merge:
                        F.struct(*[_c(c) for c in src.columns]).alias("__src"))
         cond = reduce(lambda a, b: a & b, [d[f"__dk{i}"].eqNullSafe(s[f"__sk{i}"]) for i in range(len(tk))])
         if self.strategy == BROADCAST:
-            left = d.join(F.broadcast(s), cond, "left")
-            left = materialize(left.select(*[F.col(f"__dk{i}").alias(k) for i, k in enumerate(tk)],
-                                           self._action().alias("action"), "__dim", "__src"))
+            # map-side only: re-scanning the open rows is cheaper than writing this out
+            left = d.join(F.broadcast(s), cond, "left").select(
+                *[F.col(f"__dk{i}").alias(k) for i, k in enumerate(tk)], self._action().alias("action"),
+                "__dim", "__src")
             matched = left.where(F.col("__src").isNotNull()).select(
                 *[_c(k).alias(f"__mk{i}") for i, k in enumerate(tk)])
             unmatched = reduce(lambda a, b: a & b,
@@ -270,8 +271,9 @@ class Merge:
 
     @cached_property
     def stable(self) -> DataFrame:
-        """The classified rows, computed once: written out after a shuffle join; after a
-        broadcast join they are already built from written parts."""
+        """The classified rows for numbering and output: written once after a shuffle join;
+        after a broadcast join they are a map-side join over the written source, cheaper
+        to recompute than to store."""
         if self.strategy == BROADCAST:
             return self.classified
         return materialize(self.classified)
@@ -284,6 +286,9 @@ class Merge:
     def new_rows(self) -> DataFrame:
         """Inserts and new versions with keys ``max + 1 ..`` in natural-key order; keeps ``action``."""
         unkeyed = self.unkeyed_new_rows(self.stable)
+        if self.strategy == BROADCAST:
+            # numbering reads its input several times; these rows are source-sized, the join is not
+            unkeyed = materialize(unkeyed)
         key_type = self.dim.schema[self.spec.key_column].dataType.simpleString()
         return assign_dense_keys(unkeyed, _order(self.spec.target_keys), self.max_key,
                                  key_column=self.spec.key_column, key_type=key_type)
