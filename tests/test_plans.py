@@ -73,18 +73,23 @@ def test_broadcast_and_shuffle_merges_agree(spark, sf001):
     from versionary.plans import account
     feed = staff.roster_feed(spark, sf001)
     source = roster.snapshot(feed, staff.MERGE_DATE)
-    results = {}
-    for strategy in ("broadcast", "shuffle"):
-        m = Merge(staff.staff_dim(spark, sf001), source, staff.STAFF_SPEC, staff.MERGE_DATE,
-                  check_source=False, strategy=strategy)
-        results[strategy] = bag(m.result().collect())
-    assert results["broadcast"] == results["shuffle"]
-    small = account.account_merge(spark, sf001)
-    assert small.strategy == "broadcast"
-    big = Merge(account.account_dim(spark, sf001), account.account_stage(spark, sf001), account.ACCOUNT_SPEC,
-                account.EFFECTIVE_DATE, broadcast_rows=10)
-    assert big.strategy == "shuffle"
-    assert bag(small.result().collect()) == bag(big.result().collect())
-    wide = Merge(account.account_dim(spark, sf001), account.account_stage(spark, sf001), account.ACCOUNT_SPEC,
-                 account.EFFECTIVE_DATE, broadcast_bytes=1000)
-    assert wide.strategy == "shuffle"
+    for dim, src, spec, date, check in [
+            (staff.staff_dim(spark, sf001), source, staff.STAFF_SPEC, staff.MERGE_DATE, False),
+            (account.account_dim(spark, sf001), account.account_stage(spark, sf001), account.ACCOUNT_SPEC,
+             account.EFFECTIVE_DATE, True)]:
+        results = {}
+        for strategy in ("broadcast", "shuffle"):
+            m = Merge(dim, src, spec, date, check_source=check, strategy=strategy)
+            results[strategy] = bag(m.result().collect())
+        assert results["broadcast"] == results["shuffle"]
+
+
+def test_automatic_strategy_checks_sizes(spark, sf001):
+    from versionary.plans import account
+    args = (account.account_dim(spark, sf001), account.account_stage(spark, sf001), account.ACCOUNT_SPEC,
+            account.EFFECTIVE_DATE)
+    assert Merge(*args).strategy == "shuffle"  # few open rows: shuffling them is cheapest
+    big_dimension = {"check_dimension": False}  # open rows unknown: the source is measured instead
+    assert Merge(*args, **big_dimension).strategy == "broadcast"
+    assert Merge(*args, broadcast_rows=10, **big_dimension).strategy == "shuffle"
+    assert Merge(*args, broadcast_bytes=1000, **big_dimension).strategy == "shuffle"

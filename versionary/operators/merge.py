@@ -65,23 +65,25 @@ def check_unique_keys(frames: dict[str, DataFrame], keys: list[str]) -> None:
 
 
 def dimension_facts(dim: DataFrame, keys: list[str], key_column: str = "key",
-                    end_column: str = "end_date") -> int:
-    """Check that no member has two open rows and return the largest key (0 when empty).
+                    end_column: str = "end_date") -> tuple[int, int]:
+    """Check that no member has two open rows; return the largest key (0 when empty) and
+    the number of open rows.
 
     One scan of the key and end columns and one aggregation by member (partial on
-    the map side) answer both questions; the offending member is looked up only
+    the map side) answer all three questions; the offending member is looked up only
     when the check fails.
     """
     per_member = dim.groupBy(*[_c(k) for k in keys]).agg(
         F.count_if(_c(end_column).isNull()).alias("__open"), F.max(_c(key_column)).alias("__max"))
-    facts = per_member.agg(F.max("__open").alias("open"), F.max("__max").alias("max_key")).first()
+    facts = per_member.agg(F.max("__open").alias("open"), F.sum("__open").alias("open_rows"),
+                           F.max("__max").alias("max_key")).first()
     if facts is not None and facts["open"] is not None and facts["open"] > 1:
         row = per_member.where(F.col("__open") > 1).limit(1).collect()[0]
         raise MergeError(f"natural key {tuple(row[k] for k in keys)} occurs {row['__open']} times in the "
                          f"open dimension rows")
     if facts is None or facts["max_key"] is None:
-        return 0
-    return int(facts["max_key"])
+        return 0, 0
+    return int(facts["max_key"]), int(facts["open_rows"] or 0)
 
 
 def source_size(df: DataFrame) -> tuple[int, int]:
@@ -105,6 +107,8 @@ def _order(keys: list[str]) -> list[Column]:
 # a source of at most this many rows and estimated bytes is broadcast to the open dimension rows
 BROADCAST_SOURCE_ROWS = 2_000_000
 BROADCAST_SOURCE_BYTES = 256 * 1024 * 1024
+# open rows few enough that shuffling them costs less than sizing and broadcasting the source
+SMALL_DIMENSION_ROWS = 5_000_000
 BROADCAST, SHUFFLE, AUTO = "broadcast", "shuffle", "auto"
 
 
@@ -120,9 +124,10 @@ class Merge:
       matched nothing are the inserts, found by an anti join of the source against
       the matched keys (both sized by the source).
 
-    ``auto`` broadcasts only when the source, checked after it is written, has at most
-    ``broadcast_rows`` rows and an estimated size (text lengths plus fixed widths) of at
-    most ``broadcast_bytes``. The parts are lazy where they can be:
+    ``auto`` shuffles when the open rows are few (at most ``SMALL_DIMENSION_ROWS``, known
+    from the dimension check); otherwise it writes the source once and broadcasts it only
+    when it has at most ``broadcast_rows`` rows and an estimated size (text lengths plus
+    fixed widths) of at most ``broadcast_bytes``. The parts are lazy where they can be:
     ``classified`` needs no keys; ``new_rows`` and ``result`` number new rows.
     """
 
@@ -141,9 +146,10 @@ class Merge:
         self.requested_strategy = strategy
         self.broadcast_rows = broadcast_rows
         self.broadcast_bytes = broadcast_bytes
+        self.open_row_count = None
         if check_dimension:
-            self.__dict__["max_key"] = dimension_facts(self.dim, spec.target_keys, spec.key_column,
-                                                       spec.end_column)
+            self.__dict__["max_key"], self.open_row_count = dimension_facts(
+                self.dim, spec.target_keys, spec.key_column, spec.end_column)
         if check_source:
             check_unique_keys({"source": self.fixed_source}, spec.target_keys)
 
@@ -156,6 +162,8 @@ class Merge:
     def strategy(self) -> str:
         if self.requested_strategy != AUTO:
             return self.requested_strategy
+        if self.open_row_count is not None and self.open_row_count <= SMALL_DIMENSION_ROWS:
+            return SHUFFLE
         rows, size = source_size(self.fixed_source)
         return BROADCAST if rows <= self.broadcast_rows and size <= self.broadcast_bytes else SHUFFLE
 
@@ -178,7 +186,8 @@ class Merge:
         tk = spec.target_keys
         d = self.open_rows.select(*[_c(k).alias(f"__dk{i}") for i, k in enumerate(tk)],
                                   F.struct(*[_c(c) for c in self.dim.columns]).alias("__dim"))
-        src = self.fixed_source
+        # the written source when it exists; otherwise the shuffle join's own write covers it
+        src = self.fixed_source if (self.strategy == BROADCAST or "fixed_source" in self.__dict__) else self.source
         s = src.select(*[_c(k).alias(f"__sk{i}") for i, k in enumerate(tk)],
                        F.struct(*[_c(c) for c in src.columns]).alias("__src"))
         cond = reduce(lambda a, b: a & b, [d[f"__dk{i}"].eqNullSafe(s[f"__sk{i}"]) for i in range(len(tk))])
