@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versionary.operators.merge import Merge, check_unique_keys, initial_load
+from versionary.session import scratch_scope
 from versionary.sources.tables import TableFolder, Workspace
 from versionary.spec import POLICY_TYPE1, POLICY_TYPE2, Attribute, DimensionSpec
 
@@ -52,9 +53,9 @@ def account_merge(spark: SparkSession, folder: str, date: str = EFFECTIVE_DATE,
 
 def account_dimension_merge(spark, folder, workspace: Workspace | None = None):
     """Apply the account stage at 2014-12-26 and write the new dimension as a new table."""
-    m = account_merge(spark, folder)
     ws = workspace or Workspace(spark)
-    return ws.create(m.result(), ACCOUNT_SPEC.output_table)
+    with scratch_scope(spark):
+        return ws.create(account_merge(spark, folder).result(), ACCOUNT_SPEC.output_table)
 
 
 def account_initial_load(spark, folder):

@@ -26,6 +26,7 @@ from pyspark.errors import PySparkException
 
 from versionary.functions.dates import parse_effective_date
 from versionary.operators.merge import Merge
+from versionary.session import scratch_scope
 from versionary.sources import roster
 from versionary.sources.tables import Workspace
 
@@ -128,7 +129,8 @@ def staff_publish(spark, folder, date: str = "4/1/2015", workspace: Workspace |
         source = roster.snapshot(roster_feed(spark, folder), date)
         return Merge(live, source, STAFF_SPEC, date, check_source=False).result()
 
-    return publish(ws, "staff_dim", date, build)
+    with scratch_scope(spark):
+        return publish(ws, "staff_dim", date, build)
 
 
 def dimension_publish(spark, folder, workspace: Workspace | None = None):

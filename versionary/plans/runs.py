@@ -18,6 +18,7 @@ from versionary.operators.merge import Merge
 from versionary.operators.specs import load_spec, source_columns, validate_specs
 from versionary.plans.account import stage_rows
 from versionary.sources import roster
+from versionary.session import scratch_scope
 from versionary.sources.tables import TableFolder, Workspace
 from versionary.spec import DimensionSpec, SpecError
 
@@ -63,9 +64,9 @@ def run_merge(spark: SparkSession, folder: str, spec: DimensionSpec, date, works
               target: DataFrame | None = None, replace: bool = False) -> DataFrame:
     tables = TableFolder(spark, folder)
     dim = tables.read(spec.target_table) if target is None else target
-    m = Merge(dim, merge_source(tables, spec, date), spec, date)
     write = workspace.replace if replace else workspace.create
-    return write(m.result(), spec.output_table)
+    with scratch_scope(spark):
+        return write(Merge(dim, merge_source(tables, spec, date), spec, date).result(), spec.output_table)
 
 
 def merge_by_spec(spark, folder, spec_name: str = "staff", date: str = "4/1/2015",

@@ -18,6 +18,7 @@ from versionary.operators.diff import bag_diff
 from versionary.operators.keys import max_key_frame
 from versionary.operators.merge import ACTIONS, HISTORY, INSERT, TYPE2, Merge, initial_load
 from versionary.operators.replay import replay
+from versionary.session import scratch_scope
 from versionary.sources import roster
 from versionary.sources.tables import TableFolder, Workspace
 from versionary.spec import POLICY_TYPE1, POLICY_TYPE2, Attribute, DimensionSpec
@@ -149,18 +150,18 @@ def roster_snapshot_dedup(spark, folder, workspace: Workspace | None = None):
 def staff_initial_load(spark, folder, workspace: Workspace | None = None):
     """A new dimension from the 7/15/2014 snapshot: keys 1..n in natural-key order, all open at version 1."""
     source = roster.snapshot(roster_feed(spark, folder), INITIAL_LOAD_DATE)
-    dim = initial_load(source, STAFF_SPEC, INITIAL_LOAD_DATE, check_source=False)
     ws = workspace or Workspace(spark)
-    return ws.replace(dim, "staff_dim")
+    with scratch_scope(spark):
+        return ws.replace(initial_load(source, STAFF_SPEC, INITIAL_LOAD_DATE, check_source=False), "staff_dim")
 
 
 # -- one merge -------------------------------------------------------------
 
 def staff_dimension_merge(spark, folder, workspace: Workspace | None = None):
     """Apply the 4/1/2015 snapshot and write the complete new dimension as a new table."""
-    m = staff_merge(spark, folder)
     ws = workspace or Workspace(spark)
-    return ws.create(m.result(), STAFF_SPEC.output_table)
+    with scratch_scope(spark):
+        return ws.create(staff_merge(spark, folder).result(), STAFF_SPEC.output_table)
 
 
 def scd_classify(spark, folder):
@@ -262,9 +263,10 @@ def staff_snapshot_replay(spark, folder, after: str = LAST_RUN_DATE, workspace:
     """Every snapshot dated after the dimension's last run, applied in date order in one pass;
     only the final dimension is written."""
     observations = roster.snapshots_after(roster_feed(spark, folder), after)
-    dim = replay(observations, STAFF_SPEC, "snapshot_date", staff_dim(spark, folder), check_observations=False)
     ws = workspace or Workspace(spark)
-    return ws.create(dim, "staff_dim_replayed")
+    with scratch_scope(spark):
+        dim = replay(observations, STAFF_SPEC, "snapshot_date", staff_dim(spark, folder), check_observations=False)
+        return ws.create(dim, "staff_dim_replayed")
 
 
 def rebuilt_dimension(spark, folder) -> DataFrame:
@@ -276,4 +278,5 @@ def rebuilt_dimension(spark, folder) -> DataFrame:
 def staff_history_rebuild(spark, folder, workspace: Workspace | None = None):
     """The employee dimension rebuilt from the feed alone; only the final dimension is written."""
     ws = workspace or Workspace(spark)
-    return ws.create(rebuilt_dimension(spark, folder), "staff_dim_rebuilt")
+    with scratch_scope(spark):
+        return ws.create(rebuilt_dimension(spark, folder), "staff_dim_rebuilt")

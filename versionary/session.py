@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,4 +70,35 @@ def materialize(df: DataFrame) -> DataFrame:
     root = ensure_checkpoint_dir(spark).rstrip("/")
     path = f"{root}/versionary-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    _written().append(path)
     return spark.read.parquet(path)
+
+
+_local = threading.local()
+
+
+def _written() -> list[str]:
+    if not hasattr(_local, "paths"):
+        _local.paths = []
+    return _local.paths
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession):
+    """Delete, on leaving, the folders ``materialize`` wrote inside the block.
+
+    For jobs whose result is a written table: once the table is committed, the
+    intermediate copies in the checkpoint folder (about the size of the open
+    dimension for a merge) are no longer read. Only folders written in this block,
+    by this thread, are removed.
+    """
+    paths = _written()
+    start = len(paths)
+    try:
+        yield
+    finally:
+        made = paths[start:]
+        del paths[start:]
+        for path in made:
+            jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+            jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
