@@ -141,7 +141,7 @@ def _featured(docs: DataFrame, text_col: str) -> np.ndarray:
                 [pa.array([features(t.as_py()) for t in batch.column(0)], pa.list_(pa.float64()))], ["x"])
 
     rows = docs.select(F.col(text_col).cast("string")).mapInArrow(run, "x array<double>").toArrow().column(0).to_pylist()
-    return np.array(sorted(rows)).reshape(len(rows), -1)
+    return np.array(sorted(rows)).reshape(len(rows), len(features(None)))
 
 
 def _sample(rows: DataFrame, id_col: str, size: int) -> DataFrame:
