@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from versionary.functions.dates import (epoch_to_text, mdy_spellings, mdy_to_epoch_seconds, parse_effective_date,
                                         parse_mdy_date, utc_to_zone)
-from versionary.functions.numbers import lenient_int
+from versionary.functions.numbers import lenient_int, plain_decimal
 
 
 def test_parse_mdy_date(spark):
@@ -47,3 +47,8 @@ def test_epoch_round_trip_and_spellings(spark):
     assert got[0].startswith("2014-07-1")
     assert mdy_spellings("4/1/2015") == ["04/01/2015", "04/1/2015", "4/01/2015", "4/1/2015"]
     assert mdy_spellings("12/25/2015") == ["12/25/2015"]
+
+
+def test_number_followed_by_a_line_break_is_no_number(spark):
+    row = spark.createDataFrame([("61000\n",)], "pay string").select(plain_decimal(F.col("pay")), lenient_int(F.col("pay"))).first()
+    assert tuple(row) == (False, None)

@@ -6,53 +6,41 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import bag
 from versionary.operators.diff import bag_diff
 from versionary.operators.merge import Merge, MergeError, classify, initial_load, merge
-from versionary.spec import POLICY_TYPE1, POLICY_TYPE2, Attribute, DimensionSpec, SpecError
+from versionary.spec import DimensionSpec, SpecError
 
 T = dt.datetime
-NOV, DEC = T(2014, 11, 26), T(2014, 12, 26)
 
-GOLDEN_SPEC = DimensionSpec(
-    keys=(("account_number", "account_number"),),
-    attributes=tuple(Attribute(c, c, POLICY_TYPE2) for c in ["first_name", "last_name", "city", "children", "salary"])
-    + (Attribute("double_test", "double_test", POLICY_TYPE1),))
 
-DIM_SCHEMA = ("key int, account_number string, first_name string, last_name string, city string, children int, "
-              "salary decimal(10,2), double_test double, begin_date timestamp_ntz, end_date timestamp_ntz, "
-              "version int, most_recent string")
-SRC_SCHEMA = ("account_number string, first_name string, last_name string, city string, children int, "
-              "salary decimal(10,2), double_test double, timestamp_test timestamp_ntz")
-PAY = Decimal("50000.00")
-
-
-def test_golden_merge(spark):
-    # names and cities are placeholders made up for the test
+def test_every_case_in_one_merge(spark):
+    # library members, made up for the test: plan and branch are versioned, points are overwritten
+    spec = DimensionSpec.simple(["card"], type2=["plan", "branch"], type1=["points"])
+    since, now = T(2019, 3, 4), T(2021, 9, 30)
     dim = spark.createDataFrame([
-        (1, "100", "Ann", "Lee", "A", 2, PAY, 123.23, NOV, None, 1, "Y"),
-        (2, "101", "Bob", "Ray", "A", 2, PAY, 123.23, NOV, None, 1, "Y"),
-        (3, "102", "Cy", "Dale", "C", 2, PAY, 123.23, NOV, None, 1, "Y"),
-        (4, "103", "Di", "Fox", "C", 2, PAY, 123.23, NOV, None, 1, "Y"),
-    ], DIM_SCHEMA)
-    src = spark.createDataFrame([
-        ("100", "Ann", "Lee", "A", 2, PAY, 123.23, T(2014, 1, 1)),
-        ("101", "Bob", "Ray", "B", 2, PAY, 123.23, T(2014, 1, 1)),
-        ("102", "Cy", "Dale", "C", 2, PAY, 125.0, T(2014, 1, 1)),
-        ("104", "Ed", "Gray", "D", 2, PAY, 125.0, T(2014, 1, 1)),
-    ], SRC_SCHEMA)
-    out = merge(dim, src, GOLDEN_SPEC, "12/26/2014")
-    assert "timestamp_test" not in out.columns
-    got = bag(out.select("key", "account_number", "city", "double_test", "begin_date", "end_date", "version",
-                         "most_recent").collect())
-    assert got == bag([
-        (1, "100", "A", 123.23, NOV, None, 1, "Y"),
-        (2, "101", "A", 123.23, NOV, DEC, 1, "N"),
-        (5, "101", "B", 123.23, DEC, None, 2, "Y"),
-        (3, "102", "C", 125.0, NOV, None, 1, "Y"),
-        (4, "103", "C", 123.23, NOV, None, 1, "Y"),
-        (6, "104", "D", 125.0, DEC, None, 1, "Y"),
-    ])
+        (11, "quiet", "basic", "north", 5, since, None, 1, "Y"),
+        (12, "moved", "basic", "north", 70, T(2018, 1, 1), since, 1, "N"),
+        (13, "moved", "family", "north", 70, since, None, 2, "Y"),
+        (17, "earned", "student", "east", 0, since, None, 1, "Y"),
+        (20, "gone", "basic", "west", 8, since, None, 1, "Y"),
+    ], "key bigint, card string, plan string, branch string, points int, begin_date timestamp_ntz, "
+       "end_date timestamp_ntz, version int, most_recent string")
+    src = spark.createDataFrame([("quiet", "basic", "north", 5, 1), ("moved", "family", "south", 71, 2),
+                                 ("earned", "student", "east", 40, 3), ("fresh", "basic", "west", 1, 4)],
+                                "card string, plan string, branch string, points int, visits int")
+    assert _rows_by_key(merge(dim, src, spec, "9/30/2021")) == [
+        (11, "quiet", "basic", "north", 5, since, None, 1, "Y"),
+        (12, "moved", "basic", "north", 70, T(2018, 1, 1), since, 1, "N"),
+        (13, "moved", "family", "north", 70, since, now, 2, "N"),
+        (17, "earned", "student", "east", 40, since, None, 1, "Y"),
+        (20, "gone", "basic", "west", 8, since, None, 1, "Y"),
+        (21, "fresh", "basic", "west", 1, now, None, 1, "Y"),
+        (22, "moved", "family", "south", 71, now, None, 3, "Y"),
+    ]
+
+
+def _rows_by_key(df):
+    return sorted((tuple(r) for r in df.collect()), key=lambda r: r[0])
 
 
 SPEC = DimensionSpec.simple(["k"], type2=["a"], type1=["b"], untracked=["u"])
@@ -184,6 +172,8 @@ def test_change_dated_before_begin_is_an_error_and_same_day_gives_empty_interval
     dim = _dim(spark, [(1, "x", "A", 1, "u", D2, None, 1, "Y")])
     with pytest.raises(Exception, match="before begin_date"):
         merge(dim, _src(spark, [("x", "B", 1, "u")]), SPEC, "2020-01-01").collect()
+    with pytest.raises(Exception, match="before begin_date"):
+        merge(dim, _src(spark, [("x", "A", 2, "u")]), SPEC, "2020-01-01").collect()
     out = merge(dim, _src(spark, [("x", "B", 1, "u")]), SPEC, "2020-06-01")
     assert (1, "x", "A", 1, "u", D2, D2, 1, "N") in _rows(out)
 

@@ -20,7 +20,7 @@ def _assert_distributed(plan: str):
 def merge(spark, sf001):
     feed = staff.roster_feed(spark, sf001)
     return Merge(staff.staff_dim(spark, sf001), roster.snapshot(feed, staff.MERGE_DATE), staff.STAFF_SPEC,
-                 staff.MERGE_DATE, check_source=False, strategy="shuffle")
+                 staff.MERGE_DATE, check_source=False)
 
 
 def test_classification_plan(merge):
@@ -66,30 +66,3 @@ def test_snapshot_date_reaches_the_scan(spark, sf001):
     from versionary.sources import roster
     plan = _plan(roster.snapshot(staff.roster_feed(spark, sf001), "4/1/2015"))
     assert "In(run_date, [04/01/2015,04/1/2015,4/01/2015,4/1/2015])" in plan
-
-
-def test_broadcast_and_shuffle_merges_agree(spark, sf001):
-    from tests.compare import bag
-    from versionary.plans import account
-    feed = staff.roster_feed(spark, sf001)
-    source = roster.snapshot(feed, staff.MERGE_DATE)
-    for dim, src, spec, date, check in [
-            (staff.staff_dim(spark, sf001), source, staff.STAFF_SPEC, staff.MERGE_DATE, False),
-            (account.account_dim(spark, sf001), account.account_stage(spark, sf001), account.ACCOUNT_SPEC,
-             account.EFFECTIVE_DATE, True)]:
-        results = {}
-        for strategy in ("broadcast", "shuffle"):
-            m = Merge(dim, src, spec, date, check_source=check, strategy=strategy)
-            results[strategy] = bag(m.result().collect())
-        assert results["broadcast"] == results["shuffle"]
-
-
-def test_automatic_strategy_checks_sizes(spark, sf001):
-    from versionary.plans import account
-    args = (account.account_dim(spark, sf001), account.account_stage(spark, sf001), account.ACCOUNT_SPEC,
-            account.EFFECTIVE_DATE)
-    assert Merge(*args).strategy == "shuffle"  # few open rows: shuffling them is cheapest
-    big_dimension = {"check_dimension": False}  # open rows unknown: the source is measured instead
-    assert Merge(*args, **big_dimension).strategy == "broadcast"
-    assert Merge(*args, broadcast_rows=10, **big_dimension).strategy == "shuffle"
-    assert Merge(*args, broadcast_bytes=1000, **big_dimension).strategy == "shuffle"

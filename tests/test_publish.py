@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from tests.compare import bag
 from versionary.plans import publish
 from versionary.sources.tables import Workspace
@@ -41,3 +43,29 @@ def test_rollback_restores_earliest_backup_by_date(spark):
     assert bag(restored.collect()) == bag(rows["dim_pre_4_1_2015"])
     assert sorted(ws.tables()) == ["dim"]
     assert bag(publish.rollback(ws, "dim").collect()) == bag(rows["dim_pre_4_1_2015"])
+
+
+@pytest.mark.parametrize("steps", range(6))
+def test_rollback_stopped_after_any_step_finishes_on_a_rerun(spark, steps, monkeypatch):
+    ws = Workspace(spark)
+    for k, name in enumerate(["dim", "dim_pre_10_1_2015", "dim_pre_4_1_2015", "dim_pre_7_1_2015"]):
+        ws.create(_dim(spark, [(k, "x", name, T(2020, 1, 1), None, 1, "Y")]), name)
+    left = [steps]
+
+    def stopping(method):
+        def run(*args):
+            if not left[0]:
+                raise KeyboardInterrupt
+            left[0] -= 1
+            return method(*args)
+        return run
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ws, "drop", stopping(ws.drop))
+        patch.setattr(ws, "rename", stopping(ws.rename))
+        try:
+            publish.rollback(ws, "dim")
+        except KeyboardInterrupt:
+            pass
+    assert [r.a for r in publish.rollback(ws, "dim").collect()] == ["dim_pre_4_1_2015"]
+    assert ws.tables() == ["dim"]

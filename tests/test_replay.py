@@ -93,3 +93,9 @@ def test_replay_onto_dimension_with_history_and_closed_only_members(spark):
     assert c_rows == [(16, 1)]
     flags = {r["k1"]: r["most_recent"] for r in actual.where("k1 in ('q', 'r')").collect()}
     assert flags == {"q": "N", "r": "N"}
+
+
+def test_rows_without_a_date_belong_to_no_snapshot(spark):
+    rows = spark.createDataFrame([("x", "A", None), ("x", "B", dt.date(2020, 1, 1)), ("y", "C", None)], "k string, a string, d date")
+    out = replay(rows, DimensionSpec.simple(["k"], type2=["a"]), "d").collect()
+    assert [(r.k, r.a, r.version, r.begin_date) for r in out] == [("x", "B", 1, dt.datetime(2020, 1, 1))]

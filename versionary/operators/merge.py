@@ -1,11 +1,9 @@
 """Apply one source snapshot to a dimension with Type 1 / Type 2 policies.
 
 Only open dimension rows (``end_date`` NULL) meet the source, by NULL-safe
-equality on the natural key: in one full outer join, or, when the source is
-checked to be small, as a left join of the open rows against the broadcast
-source plus an anti join for the inserts (see ``Merge``). Each side is packed in
-a struct, so no columns need renaming, and a non-NULL struct marks that the side
-is present. The first matching case wins:
+equality on the natural key, in one full outer join. Each side is packed in a
+struct, so no columns need renaming, and a non-NULL struct marks that the side is
+present. The first matching case wins:
 
 * ``insert``    key only in the source: a new key, version 1, open from T.
 * ``absent``    key only in the dimension: the open row stays as it is, still open.
@@ -65,91 +63,45 @@ def check_unique_keys(frames: dict[str, DataFrame], keys: list[str]) -> None:
 
 
 def dimension_facts(dim: DataFrame, keys: list[str], key_column: str = "key",
-                    end_column: str = "end_date") -> tuple[int, int]:
-    """Check that no member has two open rows; return the largest key (0 when empty) and
-    the number of open rows.
+                    end_column: str = "end_date") -> int:
+    """Check that no member has two open rows; return the largest key (0 when empty).
 
     One scan of the key and end columns and one aggregation by member (partial on
-    the map side) answer all three questions; the offending member is looked up only
+    the map side) answer both questions; the offending member is looked up only
     when the check fails.
     """
     per_member = dim.groupBy(*[_c(k) for k in keys]).agg(
         F.count_if(_c(end_column).isNull()).alias("__open"), F.max(_c(key_column)).alias("__max"))
-    facts = per_member.agg(F.max("__open").alias("open"), F.sum("__open").alias("open_rows"),
-                           F.max("__max").alias("max_key")).first()
-    if facts is not None and facts["open"] is not None and facts["open"] > 1:
+    facts = per_member.agg(F.max("__open").alias("open"), F.max("__max").alias("max_key")).first()
+    if facts["open"] is not None and facts["open"] > 1:
         row = per_member.where(F.col("__open") > 1).limit(1).collect()[0]
         raise MergeError(f"natural key {tuple(row[k] for k in keys)} occurs {row['__open']} times in the "
                          f"open dimension rows")
-    if facts is None or facts["max_key"] is None:
-        return 0, 0
-    return int(facts["max_key"]), int(facts["open_rows"] or 0)
-
-
-def source_size(df: DataFrame) -> tuple[int, int]:
-    """Row count and an estimate of the in-memory bytes: text and binary lengths, 8 bytes
-    for every other value and 16 per row, summed in one pass."""
-    widths = []
-    for f in df.schema.fields:
-        if f.dataType.typeName() in ("string", "binary"):
-            widths.append(F.coalesce(F.octet_length(_c(f.name)), F.lit(0)).cast("bigint"))
-        else:
-            widths.append(F.lit(8).cast("bigint"))
-    per_row = reduce(lambda a, b: a + b, widths, F.lit(16).cast("bigint"))
-    row = df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(per_row), F.lit(0)).alias("size")).first()
-    return int(row["rows"]), int(row["size"])
+    return int(facts["max_key"] or 0)
 
 
 def _order(keys: list[str]) -> list[Column]:
     return [_c(k).asc_nulls_first() for k in keys]
 
 
-# a source of at most this many rows and estimated bytes is broadcast to the open dimension rows
-BROADCAST_SOURCE_ROWS = 2_000_000
-BROADCAST_SOURCE_BYTES = 256 * 1024 * 1024
-# open rows few enough that shuffling them costs less than sizing and broadcasting the source
-SMALL_DIMENSION_ROWS = 5_000_000
-BROADCAST, SHUFFLE, AUTO = "broadcast", "shuffle", "auto"
-
-
 class Merge:
     """One merge of ``source`` into ``dim`` at effective date ``as_of``.
 
-    The source is written once to the checkpoint folder, so its lineage (a feed
-    deduplication, say) runs once. Two join strategies give the same rows:
-
-    * ``shuffle``: one full outer join; both sides shuffle on the natural key.
-    * ``broadcast``: the open rows left-join the broadcast source, so the dimension,
-      usually far larger than a snapshot, is never shuffled; source rows that
-      matched nothing are the inserts, found by an anti join of the source against
-      the matched keys (both sized by the source).
-
-    ``auto`` shuffles when the open rows are few (at most ``SMALL_DIMENSION_ROWS``, known
-    from the dimension check); otherwise it writes the source once and broadcasts it only
-    when it has at most ``broadcast_rows`` rows and an estimated size (text lengths plus
-    fixed widths) of at most ``broadcast_bytes``. The parts are lazy where they can be:
-    ``classified`` needs no keys; ``new_rows`` and ``result`` number new rows.
+    The source is written once to the checkpoint folder when it is checked for repeated
+    keys, so its lineage (a feed deduplication, say) runs once. The parts are lazy where
+    they can be: ``classified`` needs no keys; ``new_rows`` and ``result`` number new rows.
     """
 
     def __init__(self, dim: DataFrame, source: DataFrame, spec: DimensionSpec, as_of,
-                 check_source: bool = True, check_dimension: bool = True,
-                 strategy: str = AUTO, broadcast_rows: int = BROADCAST_SOURCE_ROWS,
-                 broadcast_bytes: int = BROADCAST_SOURCE_BYTES):
-        if strategy not in (AUTO, BROADCAST, SHUFFLE):
-            raise ValueError(f"unknown join strategy {strategy!r}")
+                 check_source: bool = True, check_dimension: bool = True):
         self.spec = spec
         self.dim = spec.project_dimension(dim)
         self.source = spec.project_source(source, self.dim.schema)
         self.time_type = self.dim.schema[spec.begin_column].dataType
         self.as_of = effective_timestamp(as_of, self.time_type)
         self.as_of_text = str(as_of)
-        self.requested_strategy = strategy
-        self.broadcast_rows = broadcast_rows
-        self.broadcast_bytes = broadcast_bytes
-        self.open_row_count = None
         if check_dimension:
-            self.__dict__["max_key"], self.open_row_count = dimension_facts(
-                self.dim, spec.target_keys, spec.key_column, spec.end_column)
+            self.__dict__["max_key"] = dimension_facts(self.dim, spec.target_keys, spec.key_column, spec.end_column)
         if check_source:
             check_unique_keys({"source": self.fixed_source}, spec.target_keys)
 
@@ -158,15 +110,6 @@ class Merge:
         """The projected source, written once."""
         return materialize(self.source)
 
-    @cached_property
-    def strategy(self) -> str:
-        if self.requested_strategy != AUTO:
-            return self.requested_strategy
-        if self.open_row_count is not None and self.open_row_count <= SMALL_DIMENSION_ROWS:
-            return SHUFFLE
-        rows, size = source_size(self.fixed_source)
-        return BROADCAST if rows <= self.broadcast_rows and size <= self.broadcast_bytes else SHUFFLE
-
     # -- inputs ------------------------------------------------------------
     @property
     def open_rows(self) -> DataFrame:
@@ -186,25 +129,11 @@ class Merge:
         tk = spec.target_keys
         d = self.open_rows.select(*[_c(k).alias(f"__dk{i}") for i, k in enumerate(tk)],
                                   F.struct(*[_c(c) for c in self.dim.columns]).alias("__dim"))
-        # the written source when it exists; otherwise the shuffle join's own write covers it
-        src = self.fixed_source if (self.strategy == BROADCAST or "fixed_source" in self.__dict__) else self.source
+        # the written source when it exists; otherwise the classified rows' own write covers it
+        src = self.__dict__.get("fixed_source", self.source)
         s = src.select(*[_c(k).alias(f"__sk{i}") for i, k in enumerate(tk)],
                        F.struct(*[_c(c) for c in src.columns]).alias("__src"))
         cond = reduce(lambda a, b: a & b, [d[f"__dk{i}"].eqNullSafe(s[f"__sk{i}"]) for i in range(len(tk))])
-        if self.strategy == BROADCAST:
-            # map-side only: re-scanning the open rows is cheaper than writing this out
-            left = d.join(F.broadcast(s), cond, "left").select(
-                *[F.col(f"__dk{i}").alias(k) for i, k in enumerate(tk)], self._action().alias("action"),
-                "__dim", "__src")
-            matched = left.where(F.col("__src").isNotNull()).select(
-                *[_c(k).alias(f"__mk{i}") for i, k in enumerate(tk)])
-            unmatched = reduce(lambda a, b: a & b,
-                               [s[f"__sk{i}"].eqNullSafe(matched[f"__mk{i}"]) for i in range(len(tk))])
-            dim_struct = StructType(list(self.dim.schema.fields))
-            inserts = s.join(matched, unmatched, "left_anti").select(
-                *[F.col(f"__sk{i}").alias(k) for i, k in enumerate(tk)], F.lit(INSERT).alias("action"),
-                F.lit(None).cast(dim_struct).alias("__dim"), "__src")
-            return left.unionByName(inserts)
         joined = d.join(s, cond, "full")
         keys = [F.when(F.col("__dim").isNotNull(), F.col(f"__dk{i}")).otherwise(F.col(f"__sk{i}")).alias(k)
                 for i, k in enumerate(tk)]
@@ -229,9 +158,10 @@ class Merge:
                 .select(*self.spec.target_keys, changed_names(named).alias("changed")))
 
     # -- emitted rows ------------------------------------------------------
-    def _type2_guard(self, value: Column) -> Column:
+    def _dated(self, value: Column) -> Column:
+        """``value``, or an error where a change is dated before the row it changes."""
         spec = self.spec
-        late = (F.col("action") == F.lit(TYPE2)) & (F.col("__dim")[spec.begin_column] > self.as_of)
+        late = F.col("action").isin(TYPE1, TYPE2) & (F.col("__dim")[spec.begin_column] > self.as_of)
         msg = F.concat(F.lit(f"effective date {self.as_of_text} is before begin_date "),
                        F.col("__dim")[spec.begin_column].cast("string"), F.lit(" of key "),
                        F.col("__dim")[spec.key_column].cast("string"))
@@ -248,8 +178,8 @@ class Merge:
         cols += [dim[k].alias(k) for k in spec.target_keys]
         cols += [F.when(a == TYPE1, src[n]).otherwise(dim[n]).alias(n) for n in spec.target_attributes]
         cols += [
-            dim[spec.begin_column].alias(spec.begin_column),
-            F.when(a == TYPE2, self._type2_guard(self.as_of)).otherwise(dim[spec.end_column]).alias(spec.end_column),
+            self._dated(dim[spec.begin_column]).alias(spec.begin_column),
+            F.when(a == TYPE2, self.as_of).otherwise(dim[spec.end_column]).alias(spec.end_column),
             dim[spec.version_column].alias(spec.version_column),
             F.when(a == TYPE2, F.lit("N")).otherwise(dim[spec.current_column]).alias(spec.current_column),
             a,
@@ -269,7 +199,7 @@ class Merge:
         cols += [_c(k) for k in spec.target_keys]
         cols += [src[n].alias(n) for n in spec.target_attributes]
         cols += [
-            self._type2_guard(self.as_of).alias(spec.begin_column),
+            self._dated(self.as_of).alias(spec.begin_column),
             F.lit(None).cast(self.dim.schema[spec.end_column].dataType).alias(spec.end_column),
             F.when(a == INSERT, F.lit(1)).otherwise(dim[spec.version_column] + 1).cast(version_type)
             .alias(spec.version_column),
@@ -280,11 +210,7 @@ class Merge:
 
     @cached_property
     def stable(self) -> DataFrame:
-        """The classified rows for numbering and output: written once after a shuffle join;
-        after a broadcast join they are a map-side join over the written source, cheaper
-        to recompute than to store."""
-        if self.strategy == BROADCAST:
-            return self.classified
+        """The classified rows for numbering and output, written once."""
         return materialize(self.classified)
 
     @cached_property
@@ -295,9 +221,6 @@ class Merge:
     def new_rows(self) -> DataFrame:
         """Inserts and new versions with keys ``max + 1 ..`` in natural-key order; keeps ``action``."""
         unkeyed = self.unkeyed_new_rows(self.stable)
-        if self.strategy == BROADCAST:
-            # numbering reads its input several times; these rows are source-sized, the join is not
-            unkeyed = materialize(unkeyed)
         key_type = self.dim.schema[self.spec.key_column].dataType.simpleString()
         return assign_dense_keys(unkeyed, _order(self.spec.target_keys), self.max_key,
                                  key_column=self.spec.key_column, key_type=key_type)

@@ -10,14 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from versionary.functions.compare import changed_names
-from versionary.functions.dates import parse_effective_date, parse_mdy_date
+from versionary.functions.dates import mdy_spellings, parse_effective_date, parse_mdy_date
 from versionary.plans.staff import rebuilt_dimension, roster_feed
 from versionary.sources import roster
 
 KEY = roster.ROSTER_KEY
 ATTRIBUTES = roster.ROSTER_ATTRIBUTES
-# dates are read to the driver only while there are at most this many
-MAX_SNAPSHOT_DATES = 100_000
 
 
 def dated_feed(feed: DataFrame) -> DataFrame:
@@ -32,7 +30,8 @@ def snapshot_diff(spark: SparkSession, folder: str, old: str = "2016-01-01", new
     One aggregation by natural key over both dates' rows, instead of a self-join.
     """
     o, n = parse_effective_date(old), parse_effective_date(new)
-    rows = roster.deduplicated_feed(roster_feed(spark, folder)).where(F.col("snapshot_date").isin(o, n))
+    feed = roster_feed(spark, folder).where(F.col("run_date").isin(mdy_spellings(o) + mdy_spellings(n)))
+    rows = roster.deduplicated_feed(feed).where(F.col("snapshot_date").isin(o, n))
     values = F.struct(*[F.col(a) for a in ATTRIBUTES])
     sides = rows.groupBy(*KEY).agg(
         F.first(F.when(F.col("snapshot_date") == F.lit(o), values), ignorenulls=True).alias("__old"),
@@ -63,7 +62,8 @@ def late_feed_rows(spark, folder):
     # one row per snapshot date, so this window is small whatever the feed size
     after = Window.orderBy(F.col("snapshot_date").desc()).rowsBetween(Window.unboundedPreceding, -1)
     later = firsts.select("snapshot_date", F.min("__first").over(after).alias("__later_first"))
-    return (rows.join(later, "snapshot_date")
+    # one row a calendar date is small at any feed size, and the feed stays where it is
+    return (rows.join(F.broadcast(later), "snapshot_date")
             .where(F.col("loaded_at") > F.col("__later_first"))
             .select(*roster.FEED_COLUMNS, "snapshot_date"))
 
@@ -87,12 +87,10 @@ def organization_headcount_history(spark, folder):
     """Members on the rebuilt dimension per organization at each snapshot date.
 
     Each dimension row is expanded to the snapshot dates it is valid on, so no
-    range join is needed; the date list is checked to be small before it is inlined.
+    range join is needed; the list has one entry for each calendar date, however large the feed.
     """
     dates = [r[0] for r in roster.typed_feed(roster_feed(spark, folder))
-             .select("snapshot_date").distinct().limit(MAX_SNAPSHOT_DATES + 1).collect()]
-    if len(dates) > MAX_SNAPSHOT_DATES:
-        raise ValueError("too many snapshot dates to expand dimension rows over")
+             .select("snapshot_date").distinct().collect()]
     dim = rebuilt_dimension(spark, folder)
     time_type = dim.schema["begin_date"].dataType
     valid = F.filter(F.array(*[F.lit(d) for d in sorted(dates)]).cast("array<date>"),

@@ -19,6 +19,7 @@ the next attempt then stages under a fresh name. One writer per live table is as
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -30,8 +31,6 @@ from versionary.session import scratch_scope
 from versionary.sources import roster
 from versionary.sources.tables import Workspace
 
-MAX_STAGING_ATTEMPTS = 20
-
 
 def date_tag(date) -> str:
     """``4/1/2015`` -> ``4_1_2015``: month, day and year without padding."""
@@ -43,29 +42,26 @@ def backup_name(live: str, date) -> str:
     return f"{live}_pre_{date_tag(date)}"
 
 
-def staged_names(live: str, date) -> list[str]:
-    """Names a run may stage under, in the order it tries them."""
-    base = f"{live}_staged_{date_tag(date)}"
-    return [base] + [f"{base}_retry{i}" for i in range(1, MAX_STAGING_ATTEMPTS)]
+def staged_name(live: str, date) -> str:
+    """Name a run stages under first; later attempts add a suffix."""
+    return f"{live}_staged_{date_tag(date)}"
 
 
 def _existing_staged(ws: Workspace, live: str, date) -> str | None:
-    present = set(ws.tables())
-    for name in staged_names(live, date):
-        if name in present:
-            return name
-    return None
+    base = staged_name(live, date)
+    return min((t for t in ws.tables() if t == base or t.startswith(base + "_")), default=None)
 
 
 def _write_staged(ws: Workspace, df: DataFrame, live: str, date) -> str:
-    for name in staged_names(live, date):
-        try:
-            ws.create(df, name)
-            return name
-        except PySparkException as e:
-            if "LOCATION_ALREADY_EXISTS" not in str(e):
-                raise
-    raise RuntimeError(f"no free staging name for {live} at {date}")
+    name = staged_name(live, date)
+    try:
+        ws.create(df, name)
+    except PySparkException as e:
+        if "LOCATION_ALREADY_EXISTS" not in str(e):
+            raise
+        name = f"{name}_{uuid.uuid4().hex[:12]}"
+        ws.create(df, name)
+    return name
 
 
 def publish(ws: Workspace, live: str, date, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -92,6 +88,8 @@ def publish(ws: Workspace, live: str, date, build: Callable[[DataFrame], DataFra
 def rollback(ws: Workspace, live: str) -> DataFrame:
     """Restore the backup taken before the earliest published run and drop the later backups.
 
+    The later backups go first, newest first, so a rerun after a stop at any point finds
+    the same earliest backup.
     Backups are ordered by the date in their names, not by the text. With no backup
     the live table is left as it is.
     """
@@ -106,10 +104,10 @@ def rollback(ws: Workspace, live: str) -> DataFrame:
         return ws.read(live)
     backups.sort()
     earliest = backups[0][1]
+    for _, name in reversed(backups[1:]):
+        ws.drop(name)
     ws.drop(live)
     ws.rename(earliest, live)
-    for _, name in backups[1:]:
-        ws.drop(name)
     return ws.read(live)
 
 

@@ -85,7 +85,8 @@ def run_schedule(spark: SparkSession, folder: str, workspace: Workspace) -> Data
     month/day/year date, its spec is missing or invalid; otherwise applied. All specs
     are validated first. Applied runs of one spec go in date order, each merging into
     the previous run's output (the spec's target for the first) and writing the
-    spec's output table.
+    spec's output table. The log is written at the end, also when a merge fails, and then
+    lacks the runs that did not happen.
     """
     tables = TableFolder(spark, folder)
     runs = tables.read("merge_runs")
@@ -96,18 +97,19 @@ def run_schedule(spark: SparkSession, folder: str, workspace: Workspace) -> Data
                    F.when(~F.coalesce(F.col("enabled"), F.lit(False)), F.lit(SKIPPED))
                    .when(date.isNull() | ~F.coalesce(F.col("is_valid"), F.lit(False)), F.lit(REJECTED))
                    .otherwise(F.lit(APPLIED)).alias("status")))
-    log = workspace.replace(log, "merge_run_log")
     # the schedule itself: a few rows per spec and date, read to launch the merges in order
-    applied = log.where(F.col("status") == APPLIED).orderBy("spec_name", "effective_date", "run_id").collect()
+    due = log.where(F.col("status") == APPLIED).orderBy("spec_name", "effective_date", "run_id").collect()
     outputs: dict[str, DataFrame] = {}
-    for run in applied:
-        spec = load_spec(tables.read("spec_fields"), run["spec_name"])
-        target = outputs.get(spec.name)
-        outputs[spec.name] = run_merge(spark, folder, spec, run["effective_date"], workspace,
-                                       target=target, replace=True)
-        if target is not None:
-            outputs[spec.name] = workspace.read(spec.output_table)
-    return log
+    done = []
+    try:
+        for run in due:
+            spec = load_spec(tables.read("spec_fields"), run["spec_name"])
+            outputs[spec.name] = run_merge(spark, folder, spec, run["effective_date"], workspace,
+                                           target=outputs.get(spec.name), replace=True)
+            done.append(run["run_id"])
+    finally:
+        finished = workspace.replace(log.where((F.col("status") != APPLIED) | F.col("run_id").isin(done)), "merge_run_log")
+    return finished
 
 
 def scheduled_merge_runs(spark, folder, workspace: Workspace | None = None):

@@ -60,6 +60,10 @@ class Workspace:
         return [t.name for t in self.spark.catalog.listTables(self.database)]
 
     def read(self, table: str) -> DataFrame:
+        """The table, or the one it was about to replace if a run stopped in between."""
+        previous = f"{table}_previous"
+        if not self.exists(table) and self.exists(previous):
+            return self.spark.table(self.qualified(previous))
         return self.spark.table(self.qualified(table))
 
     def create(self, df: DataFrame, table: str, partitions: int | None = None,
@@ -73,8 +77,21 @@ class Workspace:
 
     def replace(self, df: DataFrame, table: str, partitions: int | None = None,
                 partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the table, replacing an earlier one of that name."""
-        return self._write(df, table, "overwrite", partitions, partition_by)
+        """Write ``df`` as the table, replacing an earlier one of that name.
+
+        The rows are written under a fresh name first, so ``df`` may read the table it
+        replaces, and a write that fails leaves the earlier table as it was. Only then do
+        the names change; a run stopped between the two renames leaves the earlier table
+        as ``<table>_previous``, which ``read`` falls back to.
+        """
+        staged, previous = f"{table}_staged_{uuid.uuid4().hex[:12]}", f"{table}_previous"
+        self._write(df, staged, "errorifexists", partitions, partition_by)
+        if self.exists(table):
+            self.drop(previous)
+            self.rename(table, previous)
+        self.rename(staged, table)
+        self.drop(previous)
+        return self.read(table)
 
     def _write(self, df, table, mode, partitions, partition_by):
         if partitions:
@@ -102,6 +119,9 @@ class Workspace:
 
     def rename(self, old: str, new: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified(old)} RENAME TO {self.qualified(new)}")
+        if any(c.isPartition for c in self.spark.catalog.listColumns(self.qualified(new))):
+            # not every catalog moves the partitions' folders along with the table's
+            self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(new)} SYNC PARTITIONS")
 
     def drop(self, table: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
