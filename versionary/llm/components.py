@@ -19,6 +19,14 @@ def _hook(edges: DataFrame) -> DataFrame:
     return edges.join(least, "u")
 
 
+def _flat(edges: DataFrame) -> bool:
+    """Whether every node either is a root or points to a single root."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("points"), F.lit(0).alias("met")).unionByName(
+        edges.select(F.col("v").alias("node"), F.lit(0).alias("points"), F.lit(1).alias("met")))
+    nodes = ends.groupBy("node").agg(F.sum("points").alias("points"), F.max("met").alias("met"))
+    return nodes.agg(F.count_if(F.expr("points > 1 OR points > 0 AND met > 0"))).first()[0] == 0
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest reachable node of every node that has an edge: ``(node, root)``.
 
@@ -31,8 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a, b = (F.col(f"`{c}`") for c in edges.columns)
     now = materialize(edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
                       .where(a.isNotNull() & b.isNotNull() & (a != b)).distinct())
-    state = None
-    while True:
+    while not _flat(now):
         both = now.unionByName(now.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = _hook(both).where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
         hooked = _hook(large)
@@ -40,8 +47,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
                  .unionByName(hooked.select("u", F.col("least").alias("v")))
                  .where("u != v").distinct())
         now = materialize(small)
-        after = now.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if after == state:
-            return now.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(
-                now.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct())
-        state = after
+    return now.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(
+        now.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct())

@@ -171,10 +171,11 @@ def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Of rows that repeat an id with the same text, one stays. Rows without an id can't be told
     apart from their group's first row and stay as they are.
     """
-    marked = materialize(near_duplicates(docs, id_col, text_col, shingle_words, max_distance))
-    later = marked.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    repeated = materialize(marked.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1").select(id_col))
-    kept = docs.join(materialize(later), id_col, "left_anti").select(docs.columns)
+    marked = near_duplicates(docs, id_col, text_col, shingle_words, max_distance).where(F.col(id_col).isNotNull())
+    ids = materialize(marked.groupBy(id_col).agg(
+        F.bool_or(F.col(id_col) != F.col("component_id")).alias("later"), F.count("*").alias("n")).where("later OR n > 1"))
+    kept = docs.join(ids.where("later").select(id_col), id_col, "left_anti").select(docs.columns)
+    repeated = ids.where("n > 1").select(id_col)
     if repeated.isEmpty():
         return kept
     once = kept.join(repeated, id_col, "left_semi").dropDuplicates([id_col, text_col])
