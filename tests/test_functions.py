@@ -42,9 +42,10 @@ def test_utc_to_fixed_zone(spark):
 
 def test_epoch_round_trip_and_spellings(spark):
     df = spark.createDataFrame([("7/15/2014",), ("07/15/2014",), ("2/30/2016",)], "r string")
-    got = [r[0] for r in df.select(epoch_to_text(mdy_to_epoch_seconds(F.col("r")))).collect()]
-    assert got[0] == got[1] and got[2] is None
-    assert got[0].startswith("2014-07-1")
+    for zone in ("America/New_York", "UTC"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        got = [r[0] for r in df.select(epoch_to_text(mdy_to_epoch_seconds(F.col("r")))).collect()]
+        assert got == ["2014-07-15 00:00:00", "2014-07-15 00:00:00", None]
     assert mdy_spellings("4/1/2015") == ["04/01/2015", "04/1/2015", "4/01/2015", "4/1/2015"]
     assert mdy_spellings("12/25/2015") == ["12/25/2015"]
 

@@ -39,12 +39,13 @@ def mdy_spellings(date) -> list[str]:
 
 def mdy_to_epoch_seconds(text: Column) -> Column:
     """Seconds since the epoch at midnight UTC of an ``M/d/yyyy`` date; NULL when invalid."""
-    return F.unix_timestamp(F.to_timestamp(parse_mdy_date(text)))
+    return F.unix_date(parse_mdy_date(text)).cast("bigint") * 86400
 
 
 def epoch_to_text(seconds: Column) -> Column:
-    """Epoch seconds rendered as ``yyyy-MM-dd HH:mm:ss``."""
-    return F.from_unixtime(seconds)
+    """Epoch seconds rendered as ``yyyy-MM-dd HH:mm:ss`` in UTC, whatever the session's time zone."""
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (start + F.make_dt_interval(secs=seconds)).cast("string")
 
 
 def parse_effective_date(value) -> dt.date:

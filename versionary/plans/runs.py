@@ -19,7 +19,7 @@ from versionary.operators.specs import load_spec, source_columns, validate_specs
 from versionary.plans.account import stage_rows
 from versionary.sources import roster
 from versionary.session import scratch_scope
-from versionary.sources.tables import TableFolder, Workspace
+from versionary.sources.tables import TableFolder, Workspace, quote
 from versionary.spec import DimensionSpec, SpecError
 
 SKIPPED, REJECTED, APPLIED = "skipped", "rejected", "applied"
@@ -78,6 +78,27 @@ def merge_by_spec(spark, folder, spec_name: str = "staff", date: str = "4/1/2015
     return run_merge(spark, folder, spec, date, workspace or Workspace(spark))
 
 
+def merge_by_json(spark: SparkSession, spec_text: str, date: str, partitions: int | None = None) -> DataFrame:
+    """Merge the catalog tables that a JSON spec names, at an effective date, and write its output table.
+
+    A malformed spec or date stops the job before anything is read. Source rows that are equal in
+    the spec's columns count once; different rows for one key, a repeated open key or an existing
+    output table stop it before anything is written. ``partitions`` is the number of parts written.
+    """
+    spec = DimensionSpec.from_json(spec_text)
+    parse_effective_date(date)
+    if not (spec.source_table and spec.target_table and spec.output_table):
+        raise SpecError("a spec needs a source, a target and an output table")
+    database, _, table = spec.output_table.rpartition(".")
+    workspace = Workspace(spark, database or spark.catalog.currentDatabase())
+    if workspace.exists(table):
+        raise SpecError(f"output table {spec.output_table!r} exists")
+    columns = [*spec.source_keys, *[a.source for a in spec.attributes]]
+    source = spark.table(spec.source_table).select(*[quote(c) for c in columns]).distinct()
+    with scratch_scope(spark):
+        return workspace.create(Merge(spark.table(spec.target_table), source, spec, date).result(), table, partitions)
+
+
 def run_schedule(spark: SparkSession, folder: str, workspace: Workspace) -> DataFrame:
     """The outcome of every scheduled run, after applying the enabled, valid ones.
 

@@ -259,14 +259,18 @@ def table_diff(spark, folder):
 
 # -- many snapshots --------------------------------------------------------
 
+def replayed_dimension(spark, folder, after: str = LAST_RUN_DATE) -> DataFrame:
+    """The dimension after every snapshot dated later than its last run."""
+    observations = roster.snapshots_after(roster_feed(spark, folder), after)
+    return replay(observations, STAFF_SPEC, "snapshot_date", staff_dim(spark, folder), check_observations=False)
+
+
 def staff_snapshot_replay(spark, folder, after: str = LAST_RUN_DATE, workspace: Workspace | None = None):
     """Every snapshot dated after the dimension's last run, applied in date order in one pass;
     only the final dimension is written."""
-    observations = roster.snapshots_after(roster_feed(spark, folder), after)
     ws = workspace or Workspace(spark)
     with scratch_scope(spark):
-        dim = replay(observations, STAFF_SPEC, "snapshot_date", staff_dim(spark, folder), check_observations=False)
-        return ws.create(dim, "staff_dim_replayed")
+        return ws.create(replayed_dimension(spark, folder, after), "staff_dim_replayed")
 
 
 def rebuilt_dimension(spark, folder) -> DataFrame:
