@@ -11,12 +11,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from hashlib import sha256
+from operator import itemgetter
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import StructType
 
 #: Tokens of a window, and how many of them may be repeated history.
 BUDGET = 2048
@@ -97,23 +98,23 @@ def windows(rows: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn",
     complete = spread.join(system, same("conv", "c"), "left").select(
         "conv", "span", "before", "turn", "role", "text", "n", "old", "system", "system_n")
     kind = rows.schema[conv_col].dataType.simpleString()
-    return complete.groupBy("conv", "span").applyInPandas(
-        lambda key, part: _fill(key, part, budget, history),
-        f"conv {kind}, span long, window int, text string, repeated int, loss array<struct<start:int,stop:int>>")
+    out = StructType.fromDDL(f"conv {kind}, span long, window int, text string, repeated int, loss array<struct<start:int,stop:int>>")
+    schema = to_arrow_schema(out)
+    return complete.groupBy("conv", "span").applyInArrow(lambda key, part: _fill(key, part, budget, history, schema), out)
 
 
-def _fill(key: tuple, part: pd.DataFrame, budget: int, history: int) -> pd.DataFrame:
+def _fill(key: tuple, part: pa.Table, budget: int, history: int, schema: pa.Schema) -> pa.Table:
     """Windows of one span, whose size is bounded by the span's budget and one turn."""
-    part = part.sort_values(["before", "turn", "role", "text"], kind="stable")
-    system = part["system"].iloc[0]
-    head = [] if pd.isna(system) else [("system", system)]
-    cost = int(part["system_n"].iloc[0]) if head else 0
+    turns = zip(*(part[c].to_pylist() for c in ("before", "role", "text", "n", "old")))
+    system = part["system"][0].as_py()
+    head = [] if system is None else [("system", system)]
+    cost = part["system_n"][0].as_py() if head else 0
     past, fresh, leading = [], [], None
-    for role, text, n, before, old in zip(part["role"], part["text"], part["n"], part["before"], part["old"]):
+    for before, role, text, n, old in sorted(turns, key=itemgetter(0)):  # no two turns begin at the same token
         if head and before == 0 and leading is None:  # the system turn, which opens every window
             leading = not old
         else:
-            (past if old else fresh).append((role, text, int(n)))
+            (past if old else fresh).append((role, text, n))
     out, at = [], 0
     while at < len(fresh) or leading:
         stop, used = at, cost
@@ -138,10 +139,10 @@ def _fill(key: tuple, part: pd.DataFrame, budget: int, history: int) -> pd.DataF
                 stops = length + len(turns[-1]) - len(END) - 1
                 loss.append({"start": stops - len(escape(said)), "stop": stops})
             length += len(turns[-1])
-        conv = None if pd.isna(key[0]) else key[0]
-        out.append((conv, key[1], len(out), "".join(turns), repeated, loss))
+        out.append((key[0].as_py(), key[1].as_py(), len(out), "".join(turns), repeated, loss))
         past, at, leading = past + fresh[at:stop], stop, False
-    return pd.DataFrame(out, columns=["conv", "span", "window", "text", "repeated", "loss"])
+    columns = zip(*out) if out else [()] * len(schema)
+    return pa.Table.from_arrays([pa.array(values, kind) for values, kind in zip(columns, schema.types)], schema=schema)
 
 
 def read_window(text: str, repeated: int, loss: list) -> tuple[list[tuple[str, str]], list[str]]:
