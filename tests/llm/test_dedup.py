@@ -90,6 +90,22 @@ def test_copies_of_a_page_do_not_make_its_text_boilerplate(spark):
     assert line_dedup.drop_boilerplate(pages, "host").where("text = 'same text'").count() == 30
 
 
+def test_edited_copies_of_a_page_do_not_make_its_text_boilerplate(spark):
+    rng = random.Random(6)
+    page = [f"{prose(rng, 12)}. {prose(rng, 12)}." for _ in range(2)]
+    copies = []
+    for k in range(40):  # one word changed, or a line added
+        lines = list(page)
+        words = lines[k % 2].split()
+        words[rng.randrange(24)] = f"edit{k}"
+        lines[k % 2] = " ".join(words)
+        copies.append("\n".join(lines if k % 4 else [*page, f"copy {k}"]))
+    others = [prose(rng, 20) for _ in range(60)]
+    pages = spark.createDataFrame([(k, "a", f"Menu\n{text}") for k, text in enumerate(copies + others)], "id int, host string, text string")
+    out = {r.id: r.text for r in line_dedup.drop_boilerplate(pages, "host").collect()}
+    assert [out[k] for k in range(100)] == copies + others
+
+
 def test_later_passages_go_and_the_first_stays(spark):
     rng = random.Random(2)
     passage = ". ".join(prose(rng, 15) for _ in range(5)) + "."

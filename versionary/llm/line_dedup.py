@@ -1,7 +1,8 @@
 """Boilerplate lines by their frequency within a site.
 
 A line that stands on more than a given share of a site's pages is furniture of the site, not
-text of the page, and is dropped from all of them.
+text of the page, and is dropped from all of them. Pages that mostly repeat other pages don't
+count, so the text of a much copied page is not taken for furniture, even where copies were edited.
 """
 
 from __future__ import annotations
@@ -16,27 +17,45 @@ from versionary.session import materialize
 MAX_SHARE = 0.05
 #: ... if it stands on at least so many of them; a small site has no reliable shares.
 MIN_PAGES = 5
+#: Ends of sentences; an edit within a line changes one sentence of it.
+SENTENCE_END = r"[\n.!?。！？]"
 
 
 def _line_key(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(" \t\r\f\v")))
 
 
+def _copies(pages: DataFrame, min_pages: int) -> DataFrame:
+    """The ``page`` of all pages that have at least half their text in sentences of ``min_pages`` pages or more."""
+    sentences = pages.select("page", "total", F.inline("sentences")).where("size > 0")
+    common = sentences.groupBy("sentence").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages).select("sentence")
+    return (sentences.join(common, "sentence").groupBy("page", "total").agg(F.sum("size").alias("shared"))
+            .where(2 * F.col("shared") >= F.col("total")).select("page"))
+
+
 def boilerplate(pages: DataFrame, host_col: str, text_col: str = "text",
                 max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
     """Boilerplate lines of each host: ``(host, lines)``, lines as 64-bit hashes.
 
-    Exact copies of a page within a host count once, so a mirrored page does not turn its own
-    text into boilerplate. A host's array is bounded by the mean number of lines of its pages
-    divided by ``max_share``. Blank lines never count. A null host is a host of its own.
+    Exact copies of a page within a host count once. Pages with at least half their text in
+    sentences that ``min_pages`` pages of the host share don't count at all, neither for a line nor
+    for the host: they are edited copies, or hold little but furniture, which the host's other pages
+    show to be such. Where all pages are like this, nothing tells the two apart and all lines stay.
+
+    A host's array is bounded by the mean number of lines of its pages divided by ``max_share``.
+    Blank lines never count. A null host is a host of its own.
     """
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    text, host = F.coalesce(F.col(text_col).cast("string"), F.lit("")), F.col(host_col)
     lines = F.array_distinct(F.transform(
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)), _line_key))
-    hosts = pages.select(F.col(host_col).alias("host"), F.xxhash64(text).alias("page"), lines.alias("lines"))
-    distinct = hosts.groupBy("host", "page").agg(F.first("lines").alias("lines"))
-    totals = distinct.groupBy("host").agg(F.count("*").alias("total"))
-    counts = (distinct.select("host", F.explode("lines").alias("line"))
+    sentences = F.transform(F.array_distinct(F.transform(F.split(text, SENTENCE_END), F.btrim)), lambda s: F.struct(
+        F.xxhash64(host, s).alias("sentence"), F.octet_length(s).alias("size")))
+    hosts = pages.select(host.alias("host"), F.xxhash64(host, text).alias("page"), lines.alias("lines"), sentences.alias("sentences"))
+    distinct = materialize(hosts.groupBy("host", "page").agg(F.first("lines").alias("lines"), F.first("sentences").alias("sentences"))
+                           .withColumn("total", F.aggregate("sentences", F.lit(0), lambda n, s: n + s["size"])))
+    own = distinct.join(materialize(_copies(distinct, min_pages)), "page", "left_anti")
+    totals = own.groupBy("host").agg(F.count("*").alias("total"))
+    counts = (own.select("host", F.explode("lines").alias("line"))
               .groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages))
     frequent = counts.join(totals.withColumnRenamed("host", "of"), F.col("host").eqNullSafe(F.col("of")))
     return (frequent.where(F.col("n") > max_share * F.col("total"))
