@@ -29,6 +29,16 @@ def test_article_without_its_surroundings(spark):
     assert html_extraction.main_text(pages.limit(0), html_extraction.learn_weights(pages.limit(0))).count() == 0
 
 
+def test_learned_weights_keep_text_in_plain_containers():
+    outside = "<div><section>" + "All sections and pages of this site " * 20 + "</section></div>"
+    weights = html_extraction.learn([outside + PAGE] * 20 + [outside] * 20)
+    text = "Larches lose their needles in autumn, unlike most conifers."
+    assert html_extraction.extract(f"<body><nav>Home</nav><div><section><p>{text}</p></section></div></body>", weights) == text
+    assert html_extraction.extract(f"<article><div><p>{text}</p></div></article>", weights) == text
+    assert html_extraction.extract(PAGE, weights) == TEXT
+    assert html_extraction.learn([outside] * 20) == html_extraction.Weights()
+
+
 def test_best_region_is_the_maximum_over_all_regions():
     rng = random.Random(6)
     weights = html_extraction.Weights()

@@ -1,7 +1,7 @@
 """Main text of web pages, as the best-scoring contiguous region of a page.
 
 A page is a sequence of words and tags. Words score positive and tags negative, by weights
-learned from labelled pages; words inside containers that rarely hold article text, such as
+learned from labelled pages; words inside containers named for what is no article text, such as
 menus, score negative too. One linear scan finds the region of the highest total, and what it
 holds of such containers is left out.
 """
@@ -47,16 +47,17 @@ LAYOUT_WORD = re.compile(r"\b(?:no|with|has|is|without)-[\w-]+")
 
 @dataclass
 class Weights:
-    """Scores of words by the name of a container around them, and of tags by their name."""
+    """Scores of words by where they stand, and of tags by their name.
+
+    Only names of boilerplate count against a container. That others, such as a plain ``div``,
+    stand outside the articles of some pages says nothing about what they hold on another.
+    """
 
     word: float = 1.0
     elsewhere: float = -0.2
-    containers: dict[str, float] = field(default_factory=dict)
+    boilerplate: float = -0.5
     tags: dict[str, float] = field(default_factory=dict)
 
-    def container(self, name: str) -> float:
-        return self.containers.get(name, -0.3 if name in BOILERPLATE else 0.0)
-
     def tag(self, name: str) -> float:
         return self.tags.get(name, -0.5)
 
@@ -105,8 +106,8 @@ def _within(names: tuple[str, ...], weights: Weights, marked: bool) -> float:
     for name in names:
         if name in ARTICLE:
             inside = True
-        elif not (inside and name == "header"):
-            least = min(least, weights.container(name))
+        elif name in BOILERPLATE and not (inside and name == "header"):
+            least = min(least, weights.boilerplate)
     if marked and not inside:
         least = min(least, weights.elsewhere)
     return least if least < 0 else weights.word
@@ -161,35 +162,36 @@ def extract(html: str | None, weights: Weights) -> str:
     return "\n\n".join(text for text, score, _ in found[slice(*span)] if score > 0)
 
 
-def learn(pages: Iterable[str]) -> Weights:
+def _tag_places(html: str) -> Counter[tuple[str, bool]]:
+    """How often each tag stands inside and outside the article of a page; nothing if no element marks it."""
+    marked, within, found = False, False, Counter()
+    for kind, what in _events(html):
+        if kind == "tag":
+            marked = marked or what in ARTICLE
+            found[what, within] += 1
+        else:
+            within = not ARTICLE.isdisjoint(what[1]) and BOILERPLATE.isdisjoint(what[1])
+    return found if marked else Counter()
+
+
+def _weigh(places: Counter[tuple[str, bool]]) -> Weights:
+    tags = {}
+    for name in {name for name, _ in places}:
+        weight = log((places[name, True] + 1) / (places[name, False] + 1))
+        tags[name] = -0.1 if weight > 0 else max(-1.0, weight / 4 - 0.1)
+    return Weights(tags=tags)
+
+
+def learn(pages: Iterable[str | None]) -> Weights:
     """Weights from pages that mark their article with an ``article`` or ``main`` element.
 
-    A container's or tag's weight is the log of how much likelier it is inside an article than
-    outside, counted with a few made-up cases in line with its name; tags stay negative and weigh
-    little against a word. Pages without the mark teach nothing.
+    A tag's weight is the log of how much likelier it is inside an article than outside; it stays
+    negative and weighs little against a word. Pages without the mark teach nothing.
     """
-    inside, outside, tags_in, tags_out = Counter(), Counter(), Counter(), Counter()
+    places = Counter()
     for html in pages:
-        within = False
-        for kind, what in _events(html or ""):
-            if kind == "tag":
-                (tags_in if within else tags_out)[what] += 1
-                continue
-            text, names = what
-            within = bool(ARTICLE & set(names)) and not BOILERPLATE & set(names)
-            if words := len(text.split()):
-                for name in set(names) - ARTICLE:
-                    (inside if within else outside)[name] += words
-    containers = {}
-    for name in (inside.keys() | outside.keys()) - LAYOUT:
-        good, bad = (1, 20) if name in BOILERPLATE else (20, 1)
-        weight = log((inside[name] + good) / (outside[name] + bad))
-        containers[name] = max(-0.5, weight / 6) if weight < -1 else 0.0
-    tags = {}
-    for name in tags_in.keys() | tags_out.keys():
-        weight = log((tags_in[name] + 1) / (tags_out[name] + 1))
-        tags[name] = -0.1 if weight > 0 else max(-1.0, weight / 4 - 0.1)
-    return Weights(containers=containers, tags=tags)
+        places.update(_tag_places(html or ""))
+    return _weigh(places)
 
 
 def learn_weights(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", sample: int = SAMPLE_PAGES) -> Weights:
