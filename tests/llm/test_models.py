@@ -39,6 +39,14 @@ def test_learned_weights_keep_text_in_plain_containers():
     assert html_extraction.learn([outside] * 20) == html_extraction.Weights()
 
 
+def test_weights_are_learned_from_whole_pages(spark):
+    html = PAGE.replace("The <b>oak</b>", "The oak stands. " * 20_000) + "<h6>Partners</h6>" * 9
+    pages = spark.createDataFrame([(1, html), (2, PAGE), (3, None)], "page_id long, html string")
+    weights = html_extraction.learn_weights(pages)
+    assert weights == html_extraction.learn([html, PAGE])
+    assert weights.tags["h6"] < -0.5
+
+
 def test_best_region_is_the_maximum_over_all_regions():
     rng = random.Random(6)
     weights = html_extraction.Weights()

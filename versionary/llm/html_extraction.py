@@ -195,10 +195,20 @@ def learn(pages: Iterable[str | None]) -> Weights:
 
 
 def learn_weights(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", sample: int = SAMPLE_PAGES) -> Weights:
-    """Weights from about ``sample`` pages, chosen by a hash of their id."""
+    """Weights from about ``sample`` whole pages, chosen by a hash of their id; only counts of tags leave the tasks."""
     share = min(1.0, sample / max(1, pages.count()))
     chosen = pages.where(F.pmod(F.xxhash64(F.lit(5), id_col), F.lit(1_000_000)) < int(share * 1_000_000))
-    return learn(row[0] for row in chosen.select(F.substring(html_col, 1, 200_000)).toLocalIterator())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for html in batch.column(0):
+                places = _tag_places(html.as_py() or "")
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([name for name, _ in places], pa.string()), pa.array([within for _, within in places], pa.bool_()),
+                     pa.array(places.values(), pa.int64())], ["tag", "within", "n"])
+
+    places = chosen.select(F.col(html_col).cast("string")).mapInArrow(run, "tag string, within boolean, n long")
+    return _weigh(Counter({(tag, within): n for tag, within, n in places.groupBy("tag", "within").agg(F.sum("n")).collect()}))
 
 
 def main_text(pages: DataFrame, weights: Weights, html_col: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
