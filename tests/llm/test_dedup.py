@@ -75,6 +75,14 @@ def test_near_duplicates_with_odd_rows(spark):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 3, 4, 5]
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
+    rng = random.Random(8)
+    copied, own, other = (prose(rng, 300) for _ in range(3))
+    rows = [(3, copied), (7, copied), (7, own), (7, own), (8, other)]
+    kept = simhash.keep_first(spark.createDataFrame([(*r, "x", "y", 1) for r in rows], DOCS))
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(3, copied), (7, own), (8, other)]
+
+
 def test_lines_frequent_within_a_host_go(spark):
     rows = [("a", f"own {k}\n  Menu \n\nmore {k}") for k in range(8)] + [("b", "Menu\nrest")]
     rows += [("a", None), ("a", ""), (None, "Menu")]

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
+from versionary.llm.columns import unused
 from versionary.llm.components import connected_components
 from versionary.llm.golay import nearby
 from versionary.session import materialize
@@ -166,17 +167,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` with only the smallest id of every group of near duplicates.
+    """``docs`` with only the first row of every group of near duplicates, the one with the smallest id.
 
-    Of rows that repeat an id with the same text, one stays. Rows without an id can't be told
-    apart from their group's first row and stay as they are.
+    Rows that share an id are told apart by their texts: each is judged by its own group, and a hash
+    of the text decides between those of one group. Of rows that repeat an id with the same text, one
+    stays. Rows without an id can't be told apart from their group's first row and stay as they are.
     """
-    marked = near_duplicates(docs, id_col, text_col, shingle_words, max_distance).where(F.col(id_col).isNotNull())
-    ids = materialize(marked.groupBy(id_col).agg(
-        F.bool_or(F.col(id_col) != F.col("component_id")).alias("later"), F.count("*").alias("n")).where("later OR n > 1"))
-    kept = docs.join(ids.where("later").select(id_col), id_col, "left_anti").select(docs.columns)
-    repeated = ids.where("n > 1").select(id_col)
+    key = unused(docs, "_key")
+    keyed = docs.withColumn(key, F.when(F.col(id_col).isNotNull(), F.struct(
+        F.col(id_col).alias("id"), F.xxhash64(F.col(text_col).cast("string")).alias("text"))))
+    marked = near_duplicates(keyed, key, text_col, shingle_words, max_distance).where(F.col(key).isNotNull())
+    keys = materialize(marked.groupBy(key).agg(
+        F.bool_or(F.col(key) != F.col("component_id")).alias("later"), F.count("*").alias("n")).where("later OR n > 1"))
+    kept = keyed.join(keys.where("later").select(key), key, "left_anti")
+    repeated = keys.where("n > 1").select(key)
     if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, id_col, "left_semi").dropDuplicates([id_col, text_col])
-    return kept.join(repeated, id_col, "left_anti").unionByName(once).select(docs.columns)
+        return kept.select(docs.columns)
+    once = kept.join(repeated, key, "left_semi").dropDuplicates([key])
+    return kept.join(repeated, key, "left_anti").unionByName(once).select(docs.columns)
