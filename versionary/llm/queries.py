@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from versionary.llm import (bpe, decontamination, html_extraction, line_dedup, quality_classifier, quality_rules,
-                            sentence_spans, simhash, token_counts)
+from versionary.llm import (bpe, decontamination, hard_negatives, html_extraction, line_dedup, quality_classifier,
+                            quality_rules, sentence_spans, sharding, simhash, token_alignment, token_counts)
 
 #: Tokens that fit a training sequence.
 SEQUENCE_TOKENS = 4096
@@ -83,3 +83,24 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, as digests."""
     return bpe.round_trip(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 40 shards of near-equal bytes."""
+    placed = sharding.equal_shards(_table(spark, folder, "documents"), 40)
+    text = F.coalesce(F.col("text"), F.lit(""))
+    return placed.select("doc_id", sharding.row_size(F.col("text")).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+                         F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def hard_negative_triples(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, with one label in seven moved on as noise."""
+    rows = hard_negatives.scaled_vectors(_table(spark, folder, "embeddings"), "vec_id", "label", "embedding", 256)
+    noisy = F.when(F.col("id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(rows.withColumn("label", noisy), F.col("id") % 100 == 0)
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens by two vocabularies, aligned, with how usual their links are in the corpus."""
+    return token_alignment.align_corpus(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                        tokenizer_file("piece_bpe_32k.model"))
