@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from versionary.operators.matching import SortedMerge
 from versionary.operators.merge import Merge, check_unique_keys, initial_load
 from versionary.session import scratch_scope
 from versionary.sources.tables import TableFolder, Workspace
@@ -55,7 +56,8 @@ def account_dimension_merge(spark, folder, workspace: Workspace | None = None):
     """Apply the account stage at 2014-12-26 and write the new dimension as a new table."""
     ws = workspace or Workspace(spark)
     with scratch_scope(spark):
-        return ws.create(account_merge(spark, folder).result(), ACCOUNT_SPEC.output_table)
+        merged = SortedMerge(account_dim(spark, folder), account_stage(spark, folder), ACCOUNT_SPEC, EFFECTIVE_DATE)
+        return ws.create(merged.result(), ACCOUNT_SPEC.output_table)
 
 
 def account_initial_load(spark, folder):

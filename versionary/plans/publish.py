@@ -18,6 +18,7 @@ the next attempt then stages under a fresh name. One writer per live table is as
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import uuid
 from collections.abc import Callable
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.errors import PySparkException
 
 from versionary.functions.dates import parse_effective_date
-from versionary.operators.merge import Merge
+from versionary.operators.matching import SortedMerge
 from versionary.session import scratch_scope
 from versionary.sources import roster
 from versionary.sources.tables import Workspace
@@ -85,29 +86,37 @@ def publish(ws: Workspace, live: str, date, build: Callable[[DataFrame], DataFra
     return ws.read(live)
 
 
-def rollback(ws: Workspace, live: str) -> DataFrame:
-    """Restore the backup taken before the earliest published run and drop the later backups.
+def _dates(ws: Workspace, pattern: str) -> list[dt.date]:
+    found = (re.fullmatch(pattern + r"_(\d{1,2})_(\d{1,2})_(\d{4})(?:_[0-9a-f]{12})?", name) for name in ws.tables())
+    return sorted({dt.date(int(m[3]), int(m[1]), int(m[2])) for m in found if m})
+
+
+def backup_dates(ws: Workspace, live: str) -> list[dt.date]:
+    """The dates of the published runs that can be undone, earliest first."""
+    return _dates(ws, re.escape(live) + "_pre")
+
+
+def staged_dates(ws: Workspace, live: str) -> list[dt.date]:
+    """The dates of runs that were staged but not published yet."""
+    return _dates(ws, re.escape(live) + "_staged")
+
+
+def rollback(ws: Workspace, live: str, since=None) -> DataFrame:
+    """Undo the published runs dated ``since`` or later, or all of them: restore the backup taken
+    before the earliest one and drop the later backups.
 
     The later backups go first, newest first, so a rerun after a stop at any point finds
     the same earliest backup.
-    Backups are ordered by the date in their names, not by the text. With no backup
+    Backups are ordered by the date in their names, not by the text. With no such backup
     the live table is left as it is.
     """
-    pattern = re.compile(rf"{re.escape(live)}_pre_(\d{{1,2}})_(\d{{1,2}})_(\d{{4}})")
-    backups = []
-    for name in ws.tables():
-        m = pattern.fullmatch(name)
-        if m:
-            month, day, year = (int(g) for g in m.groups())
-            backups.append(((year, month, day), name))
-    if not backups:
+    undone = [date for date in backup_dates(ws, live) if since is None or date >= parse_effective_date(since)]
+    if not undone:
         return ws.read(live)
-    backups.sort()
-    earliest = backups[0][1]
-    for _, name in reversed(backups[1:]):
-        ws.drop(name)
+    for date in reversed(undone[1:]):
+        ws.drop(backup_name(live, date))
     ws.drop(live)
-    ws.rename(earliest, live)
+    ws.rename(backup_name(live, undone[0]), live)
     return ws.read(live)
 
 
@@ -125,7 +134,7 @@ def staff_publish(spark, folder, date: str = "4/1/2015", workspace: Workspace |
 
     def build(live: DataFrame) -> DataFrame:
         source = roster.snapshot(roster_feed(spark, folder), date)
-        return Merge(live, source, STAFF_SPEC, date, check_source=False).result()
+        return SortedMerge(live, source, STAFF_SPEC, date).result()
 
     with scratch_scope(spark):
         return publish(ws, "staff_dim", date, build)

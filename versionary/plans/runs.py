@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from versionary.functions.dates import parse_effective_date, parse_mdy_date
-from versionary.operators.merge import Merge
+from versionary.operators.matching import SortedMerge
 from versionary.operators.specs import load_spec, source_columns, validate_specs
 from versionary.plans.account import stage_rows
 from versionary.sources import roster
@@ -66,7 +66,7 @@ def run_merge(spark: SparkSession, folder: str, spec: DimensionSpec, date, works
     dim = tables.read(spec.target_table) if target is None else target
     write = workspace.replace if replace else workspace.create
     with scratch_scope(spark):
-        return write(Merge(dim, merge_source(tables, spec, date), spec, date).result(), spec.output_table)
+        return write(SortedMerge(dim, merge_source(tables, spec, date), spec, date).result(), spec.output_table)
 
 
 def merge_by_spec(spark, folder, spec_name: str = "staff", date: str = "4/1/2015",
@@ -96,7 +96,7 @@ def merge_by_json(spark: SparkSession, spec_text: str, date: str, partitions: in
     columns = [*spec.source_keys, *[a.source for a in spec.attributes]]
     source = spark.table(spec.source_table).select(*[quote(c) for c in columns]).distinct()
     with scratch_scope(spark):
-        return workspace.create(Merge(spark.table(spec.target_table), source, spec, date).result(), table, partitions)
+        return workspace.create(SortedMerge(spark.table(spec.target_table), source, spec, date).result(), table, partitions)
 
 
 def run_schedule(spark: SparkSession, folder: str, workspace: Workspace) -> DataFrame:

@@ -13,9 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from versionary.functions.dates import parse_effective_date
 from versionary.operators import integrity, views
 from versionary.operators.diff import bag_diff
 from versionary.operators.keys import max_key_frame
+from versionary.operators.matching import BucketedMerge, SortedMerge
 from versionary.operators.merge import ACTIONS, HISTORY, INSERT, TYPE2, Merge, initial_load
 from versionary.operators.replay import replay
 from versionary.session import scratch_scope
@@ -160,8 +162,42 @@ def staff_initial_load(spark, folder, workspace: Workspace | None = None):
 def staff_dimension_merge(spark, folder, workspace: Workspace | None = None):
     """Apply the 4/1/2015 snapshot and write the complete new dimension as a new table."""
     ws = workspace or Workspace(spark)
+    source = roster.snapshot(roster_feed(spark, folder), MERGE_DATE)
     with scratch_scope(spark):
-        return ws.create(staff_merge(spark, folder).result(), STAFF_SPEC.output_table)
+        return ws.create(SortedMerge(staff_dim(spark, folder), source, STAFF_SPEC, MERGE_DATE).result(), STAFF_SPEC.output_table)
+
+
+def bucketed_staff_dim(spark: SparkSession, folder: str, ws: Workspace, buckets: int) -> DataFrame:
+    """The whole employee dimension as a table in buckets by natural key, one file each."""
+    rows = staff_dim(spark, folder).repartition(buckets, *STAFF_SPEC.target_keys)
+    return ws.create(rows, "staff_dim", buckets=(buckets, STAFF_SPEC.target_keys))
+
+
+def dimension_bucketed_merge(spark, folder, buckets: int = 16, workspace: Workspace | None = None):
+    """Apply the 4/1/2015 snapshot to a dimension stored in buckets by natural key.
+
+    The dimension's rows stay in their buckets, and the new dimension is written in the same
+    ones, so the next merge can start from it.
+    """
+    ws = workspace or Workspace(spark)
+    dim = bucketed_staff_dim(spark, folder, ws, buckets)
+    with scratch_scope(spark):
+        merged = BucketedMerge(dim, roster.snapshot(roster_feed(spark, folder), MERGE_DATE), STAFF_SPEC, MERGE_DATE, buckets)
+        return ws.create(merged.result(), STAFF_SPEC.output_table, buckets=(buckets, STAFF_SPEC.target_keys))
+
+
+def merge_stored_snapshot(ws: Workspace, dim: DataFrame, date, feed_table: str = "roster_feed_typed") -> SortedMerge:
+    """The merge of one date of a typed feed that is stored partitioned by ``snapshot_date``; no other date is read."""
+    rows = ws.read(feed_table).where(F.col("snapshot_date") == F.lit(parse_effective_date(date)))
+    return SortedMerge(dim, roster.dedup_snapshots(rows), STAFF_SPEC, date)
+
+
+def staff_dimension_merge_partitioned(spark, folder, workspace: Workspace | None = None):
+    """Store the typed feed partitioned by snapshot date, then apply its 4/1/2015 partition to the dimension."""
+    ws = workspace or Workspace(spark)
+    roster_feed_typed(spark, folder, ws)
+    with scratch_scope(spark):
+        return ws.create(merge_stored_snapshot(ws, staff_dim(spark, folder), MERGE_DATE).result(), STAFF_SPEC.output_table)
 
 
 def scd_classify(spark, folder):

@@ -67,13 +67,14 @@ class Workspace:
         return self.spark.table(self.qualified(table))
 
     def create(self, df: DataFrame, table: str, partitions: int | None = None,
-               partition_by: list[str] | None = None) -> DataFrame:
+               partition_by: list[str] | None = None, buckets: tuple[int, list[str]] | None = None) -> DataFrame:
         """Write ``df`` as a new Parquet table; fails if the table exists.
 
         ``partitions`` sets the number of output partitions; ``partition_by`` lays the
-        table out in folders by those columns (they move to the end of the schema).
+        table out in folders by those columns (they move to the end of the schema);
+        ``buckets`` splits it into so many buckets by those columns, sorted by them.
         """
-        return self._write(df, table, "errorifexists", partitions, partition_by)
+        return self._write(df, table, "errorifexists", partitions, partition_by, buckets)
 
     def replace(self, df: DataFrame, table: str, partitions: int | None = None,
                 partition_by: list[str] | None = None) -> DataFrame:
@@ -93,12 +94,14 @@ class Workspace:
         self.drop(previous)
         return self.read(table)
 
-    def _write(self, df, table, mode, partitions, partition_by):
+    def _write(self, df, table, mode, partitions, partition_by, buckets=None):
         if partitions:
             df = df.repartition(partitions)
         writer = df.write.format("parquet").mode(mode)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        if buckets:
+            writer = writer.bucketBy(buckets[0], *buckets[1]).sortBy(*buckets[1])
         writer.saveAsTable(self.qualified(table))
         return self.read(table)
 
