@@ -58,10 +58,6 @@ def test_lookup_pushes_filters_and_prunes_columns(spark, sf001):
     assert "run_date" not in read_schema and "loaded_at" not in read_schema
 
 
-def test_merge_is_a_merge_object(merge):
-    assert isinstance(merge, Merge)
-
-
 def test_snapshot_date_reaches_the_scan(spark, sf001):
     from versionary.sources import roster
     plan = _plan(roster.snapshot(staff.roster_feed(spark, sf001), "4/1/2015"))

@@ -99,3 +99,14 @@ def test_rows_without_a_date_belong_to_no_snapshot(spark):
     rows = spark.createDataFrame([("x", "A", None), ("x", "B", dt.date(2020, 1, 1)), ("y", "C", None)], "k string, a string, d date")
     out = replay(rows, DimensionSpec.simple(["k"], type2=["a"]), "d").collect()
     assert [(r.k, r.a, r.version, r.begin_date) for r in out] == [("x", "B", 1, dt.datetime(2020, 1, 1))]
+
+
+def test_changes_dated_before_the_row_they_change_are_refused(spark):
+    dim = spark.createDataFrame([(1, "x", None, "A", 1, "u", dt.datetime(2020, 6, 1), None, 1, "Y")],
+                                "key bigint, k1 string, k2 string, a string, b int, u string, begin_date timestamp_ntz, "
+                                "end_date timestamp_ntz, version int, most_recent string")
+    day = dt.date(2020, 1, 1)
+    for row in (("x", None, "B", 1, "u", day), ("x", None, "A", 2, "u", day)):
+        with pytest.raises(Exception, match="dated before"):
+            replay(_obs(spark, [row]), SPEC, "d", dim).collect()
+    assert replay(_obs(spark, [("x", None, "A", 1, "v", day)]), SPEC, "d", dim).count() == 1

@@ -40,3 +40,9 @@ def test_merge_by_spec_refuses_before_writing(spark, sf001, spec, date):
     with pytest.raises((SpecError, ValueError)):
         runs.merge_by_spec(spark, sf001, spec, date, workspace=ws)
     assert ws.tables() == []
+
+
+@pytest.mark.parametrize("date", ["2015-04-01", "4/1/15", "13/1/2015", ""])
+def test_run_dates_in_other_forms_stop_the_job(spark, sf0001, date):
+    with pytest.raises(ValueError):
+        runs.merge_by_spec(spark, sf0001, "staff", date)

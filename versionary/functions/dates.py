@@ -69,6 +69,13 @@ def parse_effective_date(value) -> dt.date:
     raise ValueError(f"cannot read {value!r} as month/day/year or ISO date")
 
 
+def parse_run_date(value) -> dt.date:
+    """An effective date as a job's argument: a date, or text in ``M/d/yyyy`` and no other form."""
+    if isinstance(value, str) and not _MDY_RE.match(value):
+        raise ValueError(f"cannot read {value!r} as month/day/four-digit year")
+    return parse_effective_date(value)
+
+
 def effective_timestamp(value, data_type: DataType | None = None) -> Column:
     """The effective date at midnight as a literal of ``data_type`` (timestamp without zone by default)."""
     day = parse_effective_date(value)

@@ -86,19 +86,19 @@ def feed_snapshot_profile(spark, folder):
 def organization_headcount_history(spark, folder):
     """Members on the rebuilt dimension per organization at each snapshot date.
 
-    Each dimension row is expanded to the snapshot dates it is valid on, so no
-    range join is needed; the list has one entry for each calendar date, however large the feed.
+    A version adds one member on its begin date and takes one away on its end date; summing these
+    up by date gives the headcount from each date to the next, without a row for each member and date.
     """
-    dates = [r[0] for r in roster.typed_feed(roster_feed(spark, folder))
-             .select("snapshot_date").distinct().collect()]
-    dim = rebuilt_dimension(spark, folder)
-    time_type = dim.schema["begin_date"].dataType
-    valid = F.filter(F.array(*[F.lit(d) for d in sorted(dates)]).cast("array<date>"),
-                     lambda d: (F.col("begin_date") <= d.cast(time_type)) &
-                     (F.col("end_date").isNull() | (F.col("end_date") > d.cast(time_type))))
-    expanded = dim.select(*KEY, F.explode(valid).alias("__d"))
-    return (expanded.groupBy(F.col("__d").alias("snapshot_date"), "home_organization")
-            .agg(F.count_distinct(F.struct(*[F.col(k) for k in KEY])).alias("members")))
+    events = rebuilt_dimension(spark, folder).select("home_organization", F.inline(F.array(
+        F.struct(F.col("begin_date").cast("date").alias("since"), F.lit(1).alias("n")),
+        F.struct(F.col("end_date").cast("date").alias("since"), F.lit(-1).alias("n")))))
+    changes = events.where(F.col("since").isNotNull()).groupBy("home_organization", "since").agg(F.sum("n").alias("n"))
+    by_date = Window.partitionBy("home_organization").orderBy("since")  # a row for each snapshot date at most
+    counts = changes.select("home_organization", "since", F.lead("since").over(by_date).alias("until"), F.sum("n").over(by_date).alias("members"))
+    dates = roster.typed_feed(roster_feed(spark, folder)).select("snapshot_date").distinct()
+    within = (F.col("snapshot_date") >= F.col("since")) & (F.col("until").isNull() | (F.col("snapshot_date") < F.col("until")))
+    # one row a calendar date is small at any feed size
+    return counts.where("members > 0").join(F.broadcast(dates), within).select("snapshot_date", "home_organization", "members")
 
 
 def approx_members_per_organization(spark, folder, lg_config_k: int = 14):

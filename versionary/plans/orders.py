@@ -43,12 +43,14 @@ def order_snapshot_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_initial_load(spark, folder):
     """A customer-order dimension from the earliest yearly snapshot: keys 1..n by customer."""
-    snaps = order_snapshot_dedup(spark, folder)
-    first = snaps.agg(F.min("snapshot_date")).first()[0]
+    orders = TableFolder(spark, folder).read("orders")
+    ordered = F.to_date(F.col("o_orderdate"))
+    first = orders.agg(F.min(ordered)).first()[0]
     if first is None:
-        return initial_load(snaps.drop("snapshot_date"), ORDER_SPEC, "1970-01-01")
-    earliest = snaps.where(F.col("snapshot_date") == F.lit(first)).drop("snapshot_date")
-    return initial_load(earliest, ORDER_SPEC, first, check_source=False)
+        return initial_load(yearly_snapshots(orders).drop("snapshot_date"), ORDER_SPEC, "1970-01-01")
+    # only the first year's orders are ranked
+    earliest = yearly_snapshots(orders.where(ordered < F.lit(first.replace(first.year + 1, 1, 1)))).drop("snapshot_date")
+    return initial_load(earliest, ORDER_SPEC, first.replace(month=1, day=1), check_source=False)
 
 
 def order_history_replay(spark, folder):

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from versionary.functions.dates import parse_effective_date, parse_mdy_date
+from versionary.functions.dates import parse_mdy_date, parse_run_date
 from versionary.operators.matching import SortedMerge
 from versionary.operators.specs import load_spec, source_columns, validate_specs
 from versionary.plans.account import stage_rows
@@ -73,7 +73,7 @@ def merge_by_spec(spark, folder, spec_name: str = "staff", date: str = "4/1/2015
                   workspace: Workspace | None = None):
     """Validate the spec and the date, merge the spec's source into its target and write
     its output table (failing if it exists). Nothing is read or written when either is invalid."""
-    parse_effective_date(date)
+    parse_run_date(date)
     spec = prepared_spec(spark, folder, spec_name)
     return run_merge(spark, folder, spec, date, workspace or Workspace(spark))
 
@@ -86,7 +86,7 @@ def merge_by_json(spark: SparkSession, spec_text: str, date: str, partitions: in
     output table stop it before anything is written. ``partitions`` is the number of parts written.
     """
     spec = DimensionSpec.from_json(spec_text)
-    parse_effective_date(date)
+    parse_run_date(date)
     if not (spec.source_table and spec.target_table and spec.output_table):
         raise SpecError("a spec needs a source, a target and an output table")
     database, _, table = spec.output_table.rpartition(".")
