@@ -20,3 +20,13 @@ def unused(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = "_" + name
     return name
+
+
+def sample_bound(size: int, rows: int) -> int:
+    """The 64-bit hash up to which about ``size`` of so many rows lie."""
+    return -(1 << 63) + min(size, max(rows, 1)) * ((1 << 64) - 1) // max(rows, 1)
+
+
+def sampled(df: DataFrame, id_col: str, size: int, seed: int) -> DataFrame:
+    """About ``size`` rows, chosen by a hash of the id; all if there are fewer."""
+    return df.where(F.xxhash64(F.lit(seed), id_col) <= sample_bound(size, df.count()))

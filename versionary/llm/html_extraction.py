@@ -14,18 +14,22 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 from math import log
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from versionary.llm.columns import sampled
+
 #: Pages that weights are learned from.
 SAMPLE_PAGES = 500
 #: Comments, raw-text elements as a whole, tags, declarations; text is what lies between.
+ATTRIBUTES = r"(?:\"[^\"]*\"|'[^']*'|[^'\"<>])*+"
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|title|textarea|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+|[^>]*)>|<[!?/][^>]*>", re.S | re.I)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+    rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|title|textarea|select)\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][^\s/<>]*)({ATTRIBUTES}|[^<>]*)>|<[!?/][^<>]*>", re.S | re.I)
+NAMES = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 #: Elements that run on within a block of text; all other tags end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img br".split())
@@ -43,6 +47,8 @@ ARTICLE = frozenset("article main".split())
 #: Elements whose classes speak of the page's layout, and classes that only mention another container.
 LAYOUT = frozenset("html body main".split())
 LAYOUT_WORD = re.compile(r"\b(?:no|with|has|is|without)-[\w-]+")
+#: Elements that no form for input has inside, but a form around a whole page.
+PAGE_PART = re.compile(r"<(?:article|main|nav|header|footer|h1)\b|</?form\b", re.I)
 
 
 @dataclass
@@ -62,18 +68,49 @@ class Weights:
         return self.tags.get(name, -0.5)
 
 
+class Place(NamedTuple):
+    """Where a text stands: within an article, and within a container that holds no article text."""
+
+    inside: bool = False
+    barred: bool = False
+
+
+def _names(tag: str, attributes: str, inside: bool) -> list[str]:
+    """What a container is called: its tag and the words of its classes, roles and id.
+
+    The id of a section inside an article is made from its headline if it has several words, as in
+    ``related-work``, and says nothing about the layout.
+    """
+    names = [tag]
+    for kind, value in () if tag in LAYOUT else NAMES.findall(attributes):
+        found = re.findall(r"[a-z]+", LAYOUT_WORD.sub("", value.strip("\"'").lower()))
+        if not (inside and tag == "section" and kind.lower() == "id" and len(found) > 1):
+            names += found
+    return names
+
+
+def _enter(around: Place, names: list[str]) -> Place:
+    """The place inside a container; a header inside an article is the article's own headline."""
+    inside, barred = around
+    for name in names:
+        if name in ARTICLE:
+            inside = True
+        elif name in BOILERPLATE and not (inside and name == "header"):
+            barred = True
+    return Place(inside, barred)
+
+
 def _events(html: str) -> Iterator[tuple[str, object]]:
-    """Tags and texts of a page in order: ``("tag", name)`` and ``("text", (text, containers))``.
+    """Tags and texts of a page in order: ``("tag", name)`` and ``("text", (text, place))``.
 
-    ``containers`` has the names of the open containers, outermost first. An end tag closes what
-    was left open inside its element; without a start tag it does nothing.
+    An end tag closes what was left open inside its element; without a start tag it does nothing.
     """
-    open_tags: list[tuple[str, tuple[str, ...]]] = []
-    around: tuple[str, ...] = ()
+    open_tags: list[tuple[str, Place]] = []
+    n_open: Counter[str] = Counter()
     at = 0
-    for found in MARKUP.finditer(html):
+    for found in MARKUP.finditer(html, 0, html.rfind(">") + 1):
         if found.start() > at:
-            yield "text", (html[at:found.start()], around)
+            yield "text", (html[at:found.start()], open_tags[-1][1] if open_tags else Place())
         at = found.end()
         name = (found[3] or "").lower()
         if not name:
@@ -84,32 +121,28 @@ def _events(html: str) -> Iterator[tuple[str, object]]:
         if name not in CONTAINERS:
             continue
         if found[2]:
-            depth = next((k for k in range(len(open_tags) - 1, -1, -1) if open_tags[k][0] == name), None)
-            if depth is None:
-                continue
-            del open_tags[depth:]
+            while n_open[name]:
+                closed = open_tags.pop()[0]
+                n_open[closed] -= 1
+                if closed == name:
+                    break
         else:
-            known = "" if name in LAYOUT else " ".join(x.strip("\"'") for x in NAMES.findall(found[4] or "")).lower()
-            open_tags.append((name, (name, *re.findall(r"[a-z]+", LAYOUT_WORD.sub("", known)))))
-        around = tuple(n for _, names in open_tags for n in names)
+            around = open_tags[-1][1] if open_tags else Place()
+            part = PAGE_PART.search(html, at) if name == "form" else None
+            if part is None or part[0].lower().endswith("form"):
+                around = _enter(around, _names(name, found[4] or "", around.inside))
+            open_tags.append((name, around))
+            n_open[name] += 1
     if at < len(html):
-        yield "text", (html[at:], around)
+        yield "text", (html[at:], open_tags[-1][1] if open_tags else Place())
 
 
-def _within(names: tuple[str, ...], weights: Weights, marked: bool) -> float:
-    """Score of a word inside these containers: negative if any of them holds no article text.
+def _within(place: Place, weights: Weights, marked: bool) -> float:
+    """Score of a word: negative in a container that holds no article text.
 
-    A header inside an article is the article's own headline. On a ``marked`` page, one that has
-    an article element, words outside of it count against the region.
+    On a ``marked`` page, one that has an article element, words outside of it count against the region.
     """
-    inside, least = False, 0.0
-    for name in names:
-        if name in ARTICLE:
-            inside = True
-        elif name in BOILERPLATE and not (inside and name == "header"):
-            least = min(least, weights.boilerplate)
-    if marked and not inside:
-        least = min(least, weights.elsewhere)
+    least = min(weights.boilerplate if place.barred else 0.0, weights.elsewhere if marked and not place.inside else 0.0)
     return least if least < 0 else weights.word
 
 
@@ -130,8 +163,8 @@ def blocks(html: str, weights: Weights) -> list[tuple[str, float, float]]:
     marked = re.search(r"<(?:article|main)\b", html, re.I) is not None
     for kind, what in _events(html):
         if kind == "text":
-            text, names = what
-            score += _within(names, weights, marked) * len(text.split())
+            text, place = what
+            score += _within(place, weights, marked) * len(text.split())
             parts.append(text)
         elif what in INLINE:
             pending += weights.tag(what)
@@ -170,7 +203,7 @@ def _tag_places(html: str) -> Counter[tuple[str, bool]]:
             marked = marked or what in ARTICLE
             found[what, within] += 1
         else:
-            within = not ARTICLE.isdisjoint(what[1]) and BOILERPLATE.isdisjoint(what[1])
+            within = what[1].inside and not what[1].barred
     return found if marked else Counter()
 
 
@@ -196,8 +229,7 @@ def learn(pages: Iterable[str | None]) -> Weights:
 
 def learn_weights(pages: DataFrame, id_col: str = "page_id", html_col: str = "html", sample: int = SAMPLE_PAGES) -> Weights:
     """Weights from about ``sample`` whole pages, chosen by a hash of their id; only counts of tags leave the tasks."""
-    share = min(1.0, sample / max(1, pages.count()))
-    chosen = pages.where(F.pmod(F.xxhash64(F.lit(5), id_col), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = sampled(pages, id_col, sample, 5)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

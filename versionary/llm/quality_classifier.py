@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from versionary.llm.columns import sampled
+
 #: About how many texts of either kind the model is fitted on.
 SAMPLE = 20_000
 HIDDEN = 24
@@ -144,21 +146,15 @@ def _featured(docs: DataFrame, text_col: str) -> np.ndarray:
     return np.array(sorted(rows)).reshape(len(rows), len(features(None)))
 
 
-def _sample(rows: DataFrame, id_col: str, size: int) -> DataFrame:
-    """About ``size`` rows, chosen by a hash of the id; all if there are fewer."""
-    share = min(1.0, size / max(1, rows.count()))
-    return rows.where(F.pmod(F.xxhash64(F.lit(11), id_col), F.lit(1_000_000)) < int(share * 1_000_000))
-
-
 def fit_model(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               sample: int = SAMPLE, prior: float | None = None) -> QualityModel:
     """Fit on ``docs`` (unlabelled) and those of them whose id is in ``trusted`` (good).
 
     Each side is sampled down to about ``sample`` texts.
     """
-    chosen = _sample(trusted.select(id_col).distinct(), id_col, sample)
+    chosen = sampled(trusted.select(id_col).distinct(), id_col, sample, 11)
     good = docs.join(F.broadcast(chosen), id_col, "left_semi")
-    return fit(_featured(good, text_col), _featured(_sample(docs, id_col, sample), text_col), prior)
+    return fit(_featured(good, text_col), _featured(sampled(docs, id_col, sample, 11), text_col), prior)
 
 
 def score(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

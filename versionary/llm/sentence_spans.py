@@ -25,7 +25,7 @@ from versionary.session import materialize
 MIN_WORDS = 25
 #: Fewest sentences of a run, unless one sentence alone has twice the words of a run.
 MIN_SENTENCES = 2
-SENTENCE = re.compile(r"[^\n]*?(?:[.!?]+(?=\s)\s*|\n\s*|\Z)|\n\s*", re.S)
+SENTENCE = re.compile(r"(?:[^\n.!?]++|[.!?]++(?!\s))*+(?:[.!?]++\s*|\n\s*|\Z)")
 
 
 def sentences(text: str) -> list[str]:
