@@ -20,8 +20,3 @@ def bag_diff(left: DataFrame, right: DataFrame, side_column: str = "side") -> Da
     net = signed.groupBy(*cols).agg(F.sum("__sign").alias("__net")).where(F.col("__net") != 0)
     return (net.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), F.abs(F.col("__net")).cast("int"))))
             .select(*cols, F.when(F.col("__net") > 0, F.lit("left")).otherwise(F.lit("right")).alias(side_column)))
-
-
-def symmetric_difference_is_empty(left: DataFrame, right: DataFrame) -> bool:
-    """True when the two tables hold the same rows with the same multiplicities."""
-    return bag_diff(left, right).isEmpty()

@@ -19,10 +19,6 @@ def current(dim: DataFrame, end_column: str = "end_date") -> DataFrame:
     return dim.where(_c(end_column).isNull())
 
 
-def closed(dim: DataFrame, end_column: str = "end_date") -> DataFrame:
-    return dim.where(_c(end_column).isNotNull())
-
-
 def as_of(dim: DataFrame, instant, begin_column: str = "begin_date", end_column: str = "end_date") -> DataFrame:
     """Rows valid at ``instant``: ``begin <= t < end`` (open rows have no end).
 
