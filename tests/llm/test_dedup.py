@@ -9,6 +9,7 @@ import xxhash
 
 from versionary.llm import line_dedup, sentence_spans, simhash
 from versionary.llm.components import connected_components
+from versionary.session import materialize
 
 DOCS = "doc_id long, text string, fp string, _text string, row int"
 
@@ -139,3 +140,9 @@ def test_empty_tables(spark):
     assert simhash.keep_first(none).count() == 0
     assert line_dedup.drop_boilerplate(none, "source").count() == 0
     assert sentence_spans.drop_repeated(none).count() == 0
+
+
+def test_fingerprint_keys_are_not_broadcast(spark):
+    prints = materialize(spark.range(500).selectExpr("xxhash64(id) AS fp"))
+    plan = simhash.fingerprint_links(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

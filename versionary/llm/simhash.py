@@ -128,6 +128,9 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, crowd
 
     Pairs are verified by distance. In keys shared by more than ``crowded`` fingerprints, links
     through midpoints replace the pairs; both ways connect exactly the same fingerprints.
+
+    A fingerprint has up to 117 keys, which Spark's size estimates leave out: it would take them for
+    a small table and broadcast them. The joins on keys are therefore sort-merge joins.
     """
     if not 0 <= max_distance <= 4:
         raise ValueError("three segments find at most four differing bits")
@@ -138,7 +141,7 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, crowd
     some_full = not full.isEmpty()
     if some_full:
         own = own.join(full, "key", "left_anti")
-    links = (own.join(search, "key").where("a < b")
+    links = (own.join(search.hint("merge"), "key").where("a < b")
              .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
              .select("a", "b"))
     if some_full:
@@ -162,7 +165,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "fp", "least", F.coalesce("root", "fp").alias("root"))
     groups = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
     named = materialize(rooted.join(groups, "root").select("fp", "component_id"))
-    return marked.join(named, "fp").select(id_col, "fp", "component_id")
+    # one row a fingerprint: its Parquet file is far smaller than the same rows in memory
+    return marked.join(named.hint("merge"), "fp").select(id_col, "fp", "component_id")
 
 
 def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
