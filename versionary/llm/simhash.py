@@ -183,7 +183,7 @@ def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     marked = near_duplicates(keyed, key, text_col, shingle_words, max_distance).where(F.col(key).isNotNull())
     keys = materialize(marked.groupBy(key).agg(
         F.bool_or(F.col(key) != F.col("component_id")).alias("later"), F.count("*").alias("n")).where("later OR n > 1"))
-    kept = keyed.join(keys.where("later").select(key), key, "left_anti")
+    kept = keyed.join(keys.where("later").select(key).hint("merge"), key, "left_anti")
     repeated = keys.where("n > 1").select(key)
     if repeated.isEmpty():
         return kept.select(docs.columns)
