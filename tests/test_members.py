@@ -56,3 +56,14 @@ def test_second_merge_changes_nothing(spark, sf0001):
     for name in ("staff_dim", "account_dim"):
         assert rows[name, 1][0] > 0 and not rows[name, 1][1]
         assert rows[name, 2] == (0, True)
+
+
+def test_employees_with_very_many_lines_keep_them_all(spark, sf0001):
+    rows = bag(members.member_version_lookup(spark, sf0001).collect())
+    assert max(rows.values()) > 2
+    assert bag(members.member_version_lookup(spark, sf0001, copies=2).collect()) == rows
+
+
+def test_version_lookup_reads_the_feed_into_one_join(spark, sf0001):
+    plan = members.member_version_lookup(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 2  # one for usual members, one for those with very many lines

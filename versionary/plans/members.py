@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from versionary.functions.dates import epoch_to_text, mdy_to_epoch_seconds
@@ -21,37 +21,36 @@ from versionary.sources.tables import Workspace
 
 KEY = roster.ROSTER_KEY
 FIRST_DAY, LAST_DAY = dt.date(2014, 7, 15), dt.date(2016, 12, 31)
+#: Equal lines that one task writes at a time.
+COPIES = 100_000
 
 
-def _same(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
-    """All ``columns`` equal on both sides, NULL equal to NULL."""
-    same = F.lit(True)
-    for c in columns:
-        same = same & left[c].eqNullSafe(right[c])
-    return same
-
-
-def member_version_lookup(spark: SparkSession, folder: str) -> DataFrame:
+def member_version_lookup(spark: SparkSession, folder: str, copies: int = COPIES) -> DataFrame:
     """Every roster line with the version of its employee valid at the line's snapshot date.
 
-    Versions are looked up once for each employee and date, so an employee with very many lines
-    meets the dimension once a date; the lines then join one row each. Lines without a valid
+    Lines of one employee and date are equal here, so they are counted, looked up once, and repeated
+    in the end; beyond ``copies`` lines, several tasks share the repeating. Lines without a valid
     version stay, with NULLs.
     """
     dim = staff.staff_dim(spark, folder)
-    lines = roster.typed_feed(staff.roster_feed(spark, folder)).select(*KEY, "snapshot_date")
-    asked = lines.distinct()
-    at = asked["snapshot_date"].cast(dim.schema["begin_date"].dataType)
-    valid = (dim["begin_date"] <= at) & (dim["end_date"].isNull() | (at < dim["end_date"]))
+    # a struct is never NULL and its NULL fields are equal, so a merge join leaves its rows in place for the grouping
+    member = F.struct(*KEY).alias("__member")
+    asked = (roster.typed_feed(staff.roster_feed(spark, folder)).groupBy(*KEY, "snapshot_date").agg(F.count("*").alias("__n"))
+             .select(member, "snapshot_date", "__n"))
     rest = [c for c in dim.columns if c not in KEY]
-    latest = F.max(F.struct(*[dim[c].alias(f"o{k}") for k, c in enumerate(["begin_date", "version", "key"])],
-                            F.struct(*[dim[c] for c in rest]).alias("row")))["row"]
-    found = (asked.join(dim, _same(asked, dim, KEY) & valid)
-             .groupBy(*[asked[c].alias(f"__{c}") for c in (*KEY, "snapshot_date")]).agg(latest.alias("__row")))
-    same = F.col("snapshot_date") == F.col("__snapshot_date")
-    for c in KEY:
-        same = same & F.col(c).eqNullSafe(F.col(f"__{c}"))
-    return lines.join(found, same, "left").select(*KEY, "snapshot_date", *[F.col("__row")[c].alias(c) for c in rest])
+    versions = dim.select(member.alias("__of"), F.struct(*[dim[c] for c in ["begin_date", "version", "key"]],
+                                                         F.struct(*rest).alias("row")).alias("__version"), "begin_date", "end_date")
+    at = F.col("snapshot_date").cast(dim.schema["begin_date"].dataType)
+    valid = (F.col("begin_date") <= at) & (F.col("end_date").isNull() | (at < F.col("end_date")))
+    found = (asked.join(versions.hint("merge"), (F.col("__member") == F.col("__of")) & valid, "left")
+             .groupBy("__member", "snapshot_date", "__n").agg(F.max("__version")["row"].alias("__row")))
+    many = (found.where(F.col("__n") > copies)
+            .withColumn("__from", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("__n") - 1, F.lit(copies).cast("bigint"))))
+            .withColumn("__n", F.least(F.col("__n") - F.col("__from"), F.lit(copies))).drop("__from")
+            .repartition(spark.sparkContext.defaultParallelism))
+    return (found.where(F.col("__n") <= copies).unionByName(many)
+            .withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("__n"))))
+            .select(*[F.col("__member")[c].alias(c) for c in KEY], "snapshot_date", *[F.col("__row")[c].alias(c) for c in rest]))
 
 
 def pay_by_organization_year(spark: SparkSession, folder: str, first: dt.date = FIRST_DAY, last: dt.date = LAST_DAY) -> DataFrame:
