@@ -37,3 +37,14 @@ def test_stop_between_renames_leaves_the_earlier_table_readable(spark):
     assert ws.read("t").count() == 3
     ws.replace(ws.read("t").where("id > 0"), "t")
     assert ws.read("t").count() == 2 and ws.tables() == ["t"]
+
+
+def test_partitioned_rows_are_written_without_sorting_them(spark, monkeypatch):
+    name, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    writer = type(spark.range(1).write)
+    save = writer.saveAsTable
+    monkeypatch.setattr(writer, "saveAsTable", lambda *a, **k: (seen.append(int(spark.conf.get(name))), save(*a, **k))[1])
+    before, ws = spark.conf.get(name), Workspace(spark)
+    ws.create(spark.range(100).selectExpr("id", "id % 70 AS part"), "t", partition_by=["part"])
+    assert seen[0] > 0 and spark.conf.get(name) == before
+    assert sorted((r.id, r.part) for r in ws.read("t").collect()) == [(n, n % 70) for n in range(100)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 import datetime as dt
 
@@ -38,6 +39,23 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+@contextmanager
+def _settings(session: SparkSession, values: dict[str, str]):
+    """Session settings for the writes inside the block; earlier values come back afterwards."""
+    before = {name: session.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            session.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            session.conf.set(name, value)
+
+
+#: A task keeps a file open for each of so many partitions, and sorts its rows by partition only beyond that.
+OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+
+
 class Workspace:
     """A catalog database that holds a job's tables.
 
@@ -102,7 +120,8 @@ class Workspace:
             writer = writer.partitionBy(*partition_by)
         if buckets:
             writer = writer.bucketBy(buckets[0], *buckets[1]).sortBy(*buckets[1])
-        writer.saveAsTable(self.qualified(table))
+        with _settings(df.sparkSession, OPEN_FILES if partition_by and not buckets else {}):
+            writer.saveAsTable(self.qualified(table))
         return self.read(table)
 
     def overwrite_partition(self, df: DataFrame, table: str, column: str, value) -> None:
@@ -122,13 +141,8 @@ class Workspace:
 
     def overwrite_partitions(self, df: DataFrame, table: str) -> None:
         """Replace, in one write, the partitions that ``df`` has rows for; others are left as they are."""
-        conf, mode = df.sparkSession.conf, "spark.sql.sources.partitionOverwriteMode"
-        before = conf.get(mode)
-        conf.set(mode, "dynamic")
-        try:
+        with _settings(df.sparkSession, OPEN_FILES | {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
             df.select(*[quote(c) for c in self.read(table).columns]).write.insertInto(self.qualified(table), overwrite=True)
-        finally:
-            conf.set(mode, before)
 
     def rename(self, old: str, new: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified(old)} RENAME TO {self.qualified(new)}")
