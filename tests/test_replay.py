@@ -110,3 +110,15 @@ def test_changes_dated_before_the_row_they_change_are_refused(spark):
         with pytest.raises(Exception, match="dated before"):
             replay(_obs(spark, [row]), SPEC, "d", dim).collect()
     assert replay(_obs(spark, [("x", None, "A", 1, "v", day)]), SPEC, "d", dim).count() == 1
+
+
+def test_versions_are_numbered_where_they_lie(spark, monkeypatch):
+    writes = []
+    monkeypatch.setattr("versionary.operators.replay.materialize", lambda df: (writes.append(df), materialize(df))[1])
+    monkeypatch.setattr("versionary.operators.keys.materialize", lambda df: (writes.append(df), materialize(df))[1])
+    days = [dt.date(2020, 1, 1), dt.date(2020, 2, 1)]
+    names = [None, *(f"{n:03}" for n in range(199))]
+    rows = spark.createDataFrame([(k, str(d), d) for k in names for d in days], "k string, a string, d date").repartition(7)
+    out = replay(rows, DimensionSpec.simple(["k"], type2=["a"]), "d").orderBy("key").collect()
+    assert [(r.key, r.k, r.a) for r in out] == [(n, k, str(d)) for n, (d, k) in enumerate(((d, k) for d in days for k in names), 1)]
+    assert len(writes) == 1  # a second copy would hold every new version again
