@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import bag
+from versionary.operators import dedup
 from versionary.operators.merge import Merge, initial_load
 from versionary.operators.replay import replay
 from versionary.plans import staff
 from versionary.session import materialize
 from versionary.sources import roster
 from versionary.spec import DimensionSpec
+from versionary.streaming.roster import FEED_SCHEMA
 
 
 def fold(spark, dim, observations, spec, date_column):
@@ -122,3 +124,28 @@ def test_versions_are_numbered_where_they_lie(spark, monkeypatch):
     out = replay(rows, DimensionSpec.simple(["k"], type2=["a"]), "d").orderBy("key").collect()
     assert [(r.key, r.k, r.a) for r in out] == [(n, k, str(d)) for n, (d, k) in enumerate(((d, k) for d in days for k in names), 1)]
     assert len(writes) == 1  # a second copy would hold every new version again
+
+
+def test_replay_picks_the_latest_of_repeated_observations(spark):
+    d = [dt.date(2020, 1, 1), dt.date(2020, 2, 1)]
+    rows = [("x", None, "A", 1, "u0", d[0], 1), ("x", None, "B", 1, "u0", d[0], 2),  # the later row counts
+            ("x", None, "C", 2, "u1", d[1], 5), ("x", None, "B", 2, "u1", d[1], 5),  # a tie: the smaller one
+            ("y", "z", None, 1, None, d[1], 3), ("y", "z", "A", 1, None, d[1], 3)]
+    obs = spark.createDataFrame(rows, "k1 string, k2 string, a string, b int, u string, d date, at int")
+    kept = obs.where("(k1 = 'x' and a = 'B') or (k1 = 'y' and a is null)").drop("at")
+    once = replay(kept, SPEC, "d")
+    assert bag(replay(obs, SPEC, "d", latest="at").collect()) == bag(once.collect())
+    later = obs.where(F.col("d") == F.lit(d[1]))
+    first = replay(kept.where(F.col("d") == F.lit(d[0])), SPEC, "d")
+    assert bag(replay(later, SPEC, "d", first, latest="at").collect()) == bag(once.collect())
+
+
+def test_members_with_very_many_rows_are_trimmed_before_the_replay(spark, monkeypatch):
+    day, late = dt.datetime(2016, 4, 1), dt.datetime(2016, 4, 2)
+    rows = [{"first_name": name, "last_name": None, "pay_rate": str(n), "run_date": "4/1/2016", "loaded_at": late if n == 7 else day}
+            for name, count in (("often", 50), ("twice", 2)) for n in range(count)]
+    feed = spark.createDataFrame([[r.get(c) for c in roster.FEED_COLUMNS] for r in rows], FEED_SCHEMA)
+    assert roster.observations_after(feed, None).count() == 52
+    monkeypatch.setattr(dedup.frequent_groups, "__defaults__", (10,))
+    kept = roster.observations_after(feed, None).select("first_name", "pay_rate").collect()
+    assert sorted(map(tuple, kept)) == [("often", 7), ("twice", 0), ("twice", 1)]
