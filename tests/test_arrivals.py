@@ -106,6 +106,19 @@ def test_a_bucketed_dimension_stays_in_its_buckets(spark, sf001, buckets):
     assert bag(merged.result().collect()) == bag(out.collect())  # a second merge starts from the output and changes nothing
 
 
+def test_an_arrived_snapshot_is_merged_where_the_dimension_lies(spark, sf0001):
+    ws, day = Workspace(spark), dt.date(2015, 4, 1)
+    dim = staff.bucketed_staff_dim(spark, sf0001, ws, 4)
+    staff.roster_feed_typed(spark, sf0001, ws)
+    source = ws.read(arrivals.store_arrived(ws, day, 4))
+    merged = BucketedMerge(dim, source, staff.STAFF_SPEC, day, 4, stored=True).result()
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count(", 4), REPARTITION_BY_NUM") == 1  # only the names of new rows are moved
+    assert_same(merged, sf0001, staff_sql.STAFF_DIMENSION_MERGE)
+    publish.publish(ws, "staff_dim", day, lambda table: merged)
+    assert ws.buckets("staff_dim") == (4, staff.STAFF_SPEC.target_keys)
+
+
 def test_a_stored_feed_is_read_for_one_date_only(spark, sf001):
     ws = Workspace(spark)
     assert_same(staff.staff_dimension_merge_partitioned(spark, sf001, ws), sf001, staff_sql.STAFF_DIMENSION_MERGE)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from versionary.operators.keys import assign_dense_keys
-from versionary.operators.merge import Merge, MergeError, _c, _order
+from versionary.operators.merge import INSERT, TYPE2, Merge, MergeError, _c, _order
 from versionary.session import materialize
 from versionary.spec import DimensionSpec
 
@@ -70,26 +70,49 @@ class SortedMerge(Merge):
 class BucketedMerge(SortedMerge):
     """A merge into a dimension that is stored in ``buckets`` by its natural key.
 
-    Only source rows and new rows are moved, each to the bucket of its key. The result lies in the
-    same buckets, so it is written without moving either.
+    Only source rows and the natural keys of new rows are moved, each to the bucket of its key; a
+    source that is ``stored`` in the same buckets stays there too. The result lies in these
+    buckets, so it is written without moving either.
     """
 
-    def __init__(self, dim: DataFrame, source: DataFrame, spec: DimensionSpec, as_of, buckets: int):
+    def __init__(self, dim: DataFrame, source: DataFrame, spec: DimensionSpec, as_of, buckets: int, stored: bool = False):
         super().__init__(dim, source, spec, as_of)
         self.buckets = buckets
-        self.source = self.fixed_source  # it is matched twice
+        self.stored = stored
+        if not stored:
+            self.source = self.fixed_source  # it is matched twice
+
+    def _to_buckets(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.buckets, *[_c(k) for k in self.spec.target_keys])
 
     def _placed(self, side: DataFrame) -> DataFrame:
-        return side.repartition(self.buckets, *[_c(k) for k in self.spec.target_keys])
+        return side if self.stored else self._to_buckets(side)
+
+    @cached_property
+    def numbers(self) -> DataFrame:
+        """The natural keys of the rows that need a key, each with its key as ``__number``."""
+        keys = [_c(k) for k in self.spec.target_keys]
+        members = self._write(self.classified.where(F.col("action").isin(INSERT, TYPE2)).select(*keys))
+        return assign_dense_keys(members, _order(self.spec.target_keys), self.max_key, key_column="__number")
+
+    @cached_property
+    def numbered(self) -> DataFrame:
+        """The classified rows, matched again instead of copied, with ``__number`` where a new row needs a key."""
+        keys = [_c(k) for k in self.spec.target_keys]
+        rows = self.classified
+        empty = [F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in ("action", "__dim", "__src")]
+        numbers = self._to_buckets(self.numbers).select(*keys, *empty, "__number")
+        both = numbers.unionByName(rows.withColumn("__number", F.lit(None).cast("bigint")))
+        number = F.max("__number").over(Window.partitionBy(*keys))
+        return both.withColumn("__number", number).where(F.col("action").isNotNull())
 
     @cached_property
     def new_rows(self) -> DataFrame:
-        """The rows that need a key are written alone; the dimension is matched again for the result instead of copied."""
-        unkeyed = self._write(self.unkeyed_new_rows(self.classified))
-        return assign_dense_keys(unkeyed, _order(self.spec.target_keys), self.max_key, key_column=self.spec.key_column,
-                                 key_type=self.dim.schema[self.spec.key_column].dataType.simpleString())
+        rows = self.numbered.where(F.col("action").isin(INSERT, TYPE2))
+        return rows.select(*self._new_columns(F.col("__number")), "action")
 
     def result(self) -> DataFrame:
-        layout = [_c(c) for c in self.spec.layout]
-        new = self._placed(self.new_rows.select(*layout))
-        return new.unionByName(self.existing_rows(self.classified).select(*layout)).unionByName(self.history)
+        kept = F.when(F.col("action") != INSERT, F.struct(*self._existing_columns()))
+        new = F.when(F.col("action").isin(INSERT, TYPE2), F.struct(*self._new_columns(F.col("__number"))))
+        rows = self.numbered.select(F.explode(F.array_compact(F.array(kept, new))).alias("__row"))
+        return rows.select(*[F.col("__row")[c].alias(c) for c in self.spec.layout]).unionByName(self.history)

@@ -169,8 +169,11 @@ class Merge:
 
     def existing_rows(self, frame: DataFrame | None = None) -> DataFrame:
         """Rows that keep their key: absent, unchanged, Type 1 overwrites and closed Type 2 rows."""
-        spec = self.spec
         frame = self.classified if frame is None else frame
+        return frame.where(F.col("action") != INSERT).select(*self._existing_columns(), "action")
+
+    def _existing_columns(self) -> list[Column]:
+        spec = self.spec
         a = F.col("action")
         dim = F.col("__dim")
         src = F.col("__src")
@@ -182,20 +185,22 @@ class Merge:
             F.when(a == TYPE2, self.as_of).otherwise(dim[spec.end_column]).alias(spec.end_column),
             dim[spec.version_column].alias(spec.version_column),
             F.when(a == TYPE2, F.lit("N")).otherwise(dim[spec.current_column]).alias(spec.current_column),
-            a,
         ]
-        return frame.where(a != INSERT).select(*cols)
+        return cols
 
     def unkeyed_new_rows(self, frame: DataFrame | None = None) -> DataFrame:
         """Rows that need a new key: inserts and new Type 2 versions, key still NULL."""
-        spec = self.spec
         frame = self.classified if frame is None else frame
+        return frame.where(F.col("action").isin(INSERT, TYPE2)).select(*self._new_columns(F.lit(None)), "action")
+
+    def _new_columns(self, key: Column) -> list[Column]:
+        spec = self.spec
         a = F.col("action")
         dim = F.col("__dim")
         src = F.col("__src")
         key_type = self.dim.schema[spec.key_column].dataType
         version_type = self.dim.schema[spec.version_column].dataType
-        cols = [F.lit(None).cast(key_type).alias(spec.key_column)]
+        cols = [key.cast(key_type).alias(spec.key_column)]
         cols += [_c(k) for k in spec.target_keys]
         cols += [src[n].alias(n) for n in spec.target_attributes]
         cols += [
@@ -204,9 +209,8 @@ class Merge:
             F.when(a == INSERT, F.lit(1)).otherwise(dim[spec.version_column] + 1).cast(version_type)
             .alias(spec.version_column),
             F.lit("Y").alias(spec.current_column),
-            a,
         ]
-        return frame.where((a == INSERT) | (a == TYPE2)).select(*cols)
+        return cols
 
     @cached_property
     def stable(self) -> DataFrame:

@@ -55,19 +55,21 @@ def _existing_staged(ws: Workspace, live: str, date) -> str | None:
 
 def _write_staged(ws: Workspace, df: DataFrame, live: str, date) -> str:
     name = staged_name(live, date)
+    buckets = ws.buckets(live)
     try:
-        ws.create(df, name)
+        ws.create(df, name, buckets=buckets)
     except PySparkException as e:
         if "LOCATION_ALREADY_EXISTS" not in str(e):
             raise
         name = f"{name}_{uuid.uuid4().hex[:12]}"
-        ws.create(df, name)
+        ws.create(df, name, buckets=buckets)
     return name
 
 
 def publish(ws: Workspace, live: str, date, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Replace ``live`` with ``build(live)``, keeping the previous table as ``<live>_pre_<M_D_YYYY>``.
 
+    The new table is stored in the same buckets as the live one, if that has any.
     Safe to rerun after a stop at any point; a date already published is not merged again.
     """
     backup = backup_name(live, date)

@@ -167,6 +167,10 @@ def staff_dimension_merge(spark, folder, workspace: Workspace | None = None):
         return ws.create(SortedMerge(staff_dim(spark, folder), source, STAFF_SPEC, MERGE_DATE).result(), STAFF_SPEC.output_table)
 
 
+#: About so many dimension rows share a bucket.
+BUCKET_ROWS = 100_000
+
+
 def bucketed_staff_dim(spark: SparkSession, folder: str, ws: Workspace, buckets: int) -> DataFrame:
     """The whole employee dimension as a table in buckets by natural key, one file each."""
     rows = staff_dim(spark, folder).repartition(buckets, *STAFF_SPEC.target_keys)

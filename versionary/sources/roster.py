@@ -118,7 +118,12 @@ def observations_after(feed: DataFrame, after: dt.date | str | None) -> DataFram
     typed = typed_feed(feed)
     if after is not None:
         typed = typed.where(F.col("snapshot_date") > F.lit(parse_effective_date(after)))
-    frequent = frequent_groups(feed, ROSTER_KEY)
+    return trim_frequent(typed, feed)
+
+
+def trim_frequent(typed: DataFrame, counted: DataFrame) -> DataFrame:
+    """``typed`` with one row a date for the employees who have very many rows in ``counted``; other repeats stay."""
+    frequent = frequent_groups(counted, ROSTER_KEY)
     if frequent is None:
         return typed
     best = keep_first(typed.where(frequent), ROSTER_KEY + ["snapshot_date"], best_first())

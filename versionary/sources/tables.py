@@ -84,6 +84,12 @@ class Workspace:
             return self.spark.table(self.qualified(previous))
         return self.spark.table(self.qualified(table))
 
+    def buckets(self, table: str) -> tuple[int, list[str]] | None:
+        """How many buckets the table is stored in, and by which columns; None for a table without buckets."""
+        about = {r["col_name"]: r["data_type"] for r in self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)}").collect()}
+        columns = [c.name for c in self.spark.catalog.listColumns(self.qualified(table)) if c.isBucket]
+        return (int(about["Num Buckets"]), columns) if columns else None
+
     def create(self, df: DataFrame, table: str, partitions: int | None = None,
                partition_by: list[str] | None = None, buckets: tuple[int, list[str]] | None = None) -> DataFrame:
         """Write ``df`` as a new Parquet table; fails if the table exists.
