@@ -133,6 +133,14 @@ def test_a_stored_feed_is_read_for_one_date_only(spark, sf001):
     assert bag(again.classified.collect()) == before
 
 
+def test_a_stored_feed_is_not_sorted_where_it_is_read(spark, sf0001):
+    ws = Workspace(spark)
+    staff.roster_feed_typed(spark, sf0001, ws)
+    source = staff.merge_stored_snapshot(ws, staff.staff_dim(spark, sf0001), staff.MERGE_DATE).source
+    after, read = source._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert "Sort" in after and "Sort" not in read
+
+
 def test_sorted_merges_refuse_repeated_keys_before_they_write(spark):
     twice = spark.createDataFrame([("a", "x", "1", "1"), ("a", "x", "2", "1")], "k string, l string, a string, b string")
     with pytest.raises(MergeError, match='source: ."a","x"'):

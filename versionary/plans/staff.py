@@ -191,9 +191,14 @@ def dimension_bucketed_merge(spark, folder, buckets: int = 16, workspace: Worksp
 
 
 def merge_stored_snapshot(ws: Workspace, dim: DataFrame, date, feed_table: str = "roster_feed_typed") -> SortedMerge:
-    """The merge of one date of a typed feed that is stored partitioned by ``snapshot_date``; no other date is read."""
+    """The merge of one date of a typed feed that is stored partitioned by ``snapshot_date``; no other date is read.
+
+    Repeats are dropped after the rows were dealt by employee: a task that reads files would have to
+    sort all their rows for it, however many these are.
+    """
     rows = ws.read(feed_table).where(F.col("snapshot_date") == F.lit(parse_effective_date(date)))
-    return SortedMerge(dim, roster.dedup_snapshots(rows), STAFF_SPEC, date)
+    dealt = roster.trim_frequent(rows, rows).repartition(*roster.ROSTER_KEY)
+    return SortedMerge(dim, roster.dedup_snapshots(dealt), STAFF_SPEC, date)
 
 
 def staff_dimension_merge_partitioned(spark, folder, workspace: Workspace | None = None):
